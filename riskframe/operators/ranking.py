@@ -5,6 +5,8 @@ version) sends every row to one task. :func:`global_order` instead range-
 partitions the rows on the ordering, totals each range in a small summary,
 turns those totals into offsets and finishes with a window inside each range,
 so position and running sums are exact while every task sees one range only.
+The ranged rows are checkpointed so both passes see identical ranges and a
+lost executor recomputes from the checkpoint, not from a fresh sample.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import cut_lineage
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -42,6 +46,9 @@ def global_order(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
         staged = staged.withColumn(f"_v_{name}", expr)
     ranged = (staged.repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *order)
               .withColumn("_rng", F.spark_partition_id()))
+    # The range bounds come from sampling; the summary and the numbering must see the
+    # same ranges, so the ranged rows are written once to the reliable checkpoint folder.
+    ranged = cut_lineage(ranged)
     keys = [*by, "_rng"]
     summary = ranged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -99,9 +106,9 @@ def balance(df: DataFrame, label: str, id_col: str, seed: int = 0) -> DataFrame:
     """Undersample every class to the smallest class count, choosing rows by a seeded hash."""
     ranked = global_order(df, [seeded_hash(seed, id_col).asc(), F.col(id_col).asc()], [label],
                           position="_pos", group_rows="_class_n")
-    smallest = ranked.groupBy().agg(F.min("_class_n").alias("_m"))
-    return ranked.crossJoin(F.broadcast(smallest)).filter(F.col("_pos") <= F.col("_m")) \
-        .drop("_pos", "_class_n", "_m")
+    counts = df.groupBy(label).count()
+    smallest = counts.select(F.min("count")).scalar()
+    return ranked.filter(F.col("_pos") <= smallest).drop("_pos", "_class_n")
 
 
 def stratified_split(df: DataFrame, strata: str, id_col: str, test_size: float = 0.2,
@@ -125,11 +132,10 @@ def time_folds(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), k
     pos = F.col("_pos1") - 1
     t = F.floor(F.col("_n") / F.lit(k + 1))
     start0 = F.col("_n") - F.lit(k) * t
-    fold = F.floor((pos - start0) / t)
+    fold = F.floor(F.try_divide(pos - start0, t))
     val_fold = F.when((t > 0) & (pos >= start0), fold.cast("int"))
     # the first fold whose validation block starts after this row
-    first_train = F.when(t <= 0, F.lit(None)).when(pos < start0, F.lit(0)) \
-        .otherwise(F.when(fold + 1 < k, (fold + 1).cast("int")))
+    first_train = F.when(pos < start0, F.lit(0)).otherwise(F.when(fold + 1 < k, (fold + 1).cast("int")))
     return (ranked.withColumn(position, pos.cast("long"))
             .withColumn("val_fold", val_fold)
             .withColumn("first_train_fold", first_train.cast("int"))
