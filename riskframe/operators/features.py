@@ -152,7 +152,7 @@ def chi_square(df: DataFrame, features: Mapping[str, Column], label: str) -> Dat
         (F.max("n") * (F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))) - 1.0)).alias("statistic"),
         ((F.count_distinct(F.col("level").isNull().cast("string"), F.coalesce("level", F.lit(""))) - 1)
          * (F.count_distinct("_y") - 1)).cast("int").alias("dof"))
-    p = F.udf(chi2_sf, "double")
+    p = F.udf(lambda x, k: chi2_sf(x, k), "double")
     ranked = stats.withColumn("p_value", p(F.col("statistic"), F.col("dof")))
     # one row per feature: the rank window is over a handful of rows
     rank = F.row_number().over(Window.orderBy(F.col("p_value").asc_nulls_last(), F.col("feature").asc()))
