@@ -187,3 +187,59 @@ SELECT 'raw_income' AS column_name, CAST(count(*) AS BIGINT) AS bad_rows,
   coalesce((SELECT list_sort(list(v)) FROM (SELECT DISTINCT v FROM b ORDER BY v LIMIT 5)), []::VARCHAR[]) AS samples
 FROM b
 """
+
+
+# ---------------------------------------------------------------- scans, stacking and column helpers
+
+def read_source(spark: SparkSession, table_or_path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a catalog table or a Parquet path, pruned to ``columns`` at the scan."""
+    if "/" in table_or_path or table_or_path.endswith(".parquet"):
+        df = spark.read.parquet(table_or_path)
+    else:
+        df = spark.table(table_or_path)
+    return df.select(*columns) if columns else df
+
+
+def account_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts read with a column list, so only those columns leave the files."""
+    return read_source(spark, f"{data_dir.rstrip('/')}/accounts.parquet", ["account_id", "state", "segment", "status"])
+
+
+ACCOUNT_SCAN_SQL = "SELECT account_id, state, segment, status FROM accounts"
+
+
+def stacked_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate and status histories appended by column name; columns one table lacks are null."""
+    rates = read_table(spark, data_dir, "rate_history")
+    status = read_table(spark, data_dir, "status_history")
+    return X.stack(rates, status)
+
+
+STACKED_HISTORIES_SQL = """
+SELECT account_id, effective_dt, rate, recorded_at, NULL::DATE AS status_eff_dt, NULL::VARCHAR AS status,
+  NULL::VARCHAR AS source_system FROM rate_history
+UNION ALL
+SELECT account_id, NULL, NULL, recorded_at, status_eff_dt, status, source_system FROM status_history
+"""
+
+
+def base_amounts_as_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged base amounts normalised to money: 18 digits with 2 decimals."""
+    s = read_table(spark, data_dir, "score_log", ["score_id", "amount_base"])
+    return s.select("score_id", F.col("amount_base").cast("decimal(18,2)").alias("amount_base"))
+
+
+BASE_AMOUNTS_AS_MONEY_SQL = "SELECT score_id, CAST(amount_base AS DECIMAL(18, 2)) AS amount_base FROM score_log"
+
+
+def delivery_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the earliest and latest of its posting and loading times, nulls skipped."""
+    d = read_table(spark, data_dir, "deposit_txns", ["txn_id", "posted_at", "loaded_at"])
+    return d.select("txn_id", F.least("posted_at", "loaded_at").alias("first_seen_at"),
+                    F.greatest("posted_at", "loaded_at").alias("last_seen_at"))
+
+
+DELIVERY_TIME_BOUNDS_SQL = """
+SELECT txn_id, least(posted_at, loaded_at) AS first_seen_at, greatest(posted_at, loaded_at) AS last_seen_at
+FROM deposit_txns
+"""
