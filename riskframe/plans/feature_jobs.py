@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as G
 from riskframe.operators.metrics import exact_lower_quantile_edges, psi_table
 from riskframe.operators.ranking import balance, downsample, stratified_split
+from riskframe.session import cut_lineage
 from riskframe.tables import deposits, plain_number, read_table
 
 CHANNELS = ["BRANCH", "ATM", "MOBILE_RDC", "ACH", "WIRE", "ONLINE_XFER"]
@@ -504,9 +505,12 @@ FROM g CROSS JOIN s LEFT JOIN c ON c.side = g.side AND c.bin = g.bin LEFT JOIN t
 def deposit_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stability of deposit amount (exact decile edges) and channel, 2023 against the last quarter."""
     d = deposits(spark, data_dir, ["txn_id", "post_date", "deposit_amount", "channel"])
-    old = d.filter(F.year("post_date") == 2023)
-    new = d.filter((F.col("post_date") >= F.lit("2024-10-01").cast("date"))
-                   & (F.col("post_date") <= F.lit("2024-12-31").cast("date")))
+    in_old = F.year("post_date") == 2023
+    in_new = F.col("post_date").between(F.lit("2024-10-01").cast("date"), F.lit("2024-12-31").cast("date"))
+    # both samples are read several times below: reduce the feed once and keep the result
+    both = cut_lineage(d.filter(in_old | in_new).select("post_date", "deposit_amount", "channel"))
+    old = both.filter(in_old)
+    new = both.filter(in_new)
 
     def amt(df: DataFrame) -> DataFrame:
         return df.select(F.lit("deposit_amount").alias("feature"), F.col("deposit_amount").cast("double").alias("x"))
