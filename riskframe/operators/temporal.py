@@ -60,7 +60,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left
     """
     ks = _keys(keys)
     extra = [c for c in tie_cols if c not in {*ks, right_date, *value_cols}]
-    picked = right.select(*ks, right_date, *value_cols, *extra)
+    # one shuffle by key serves both the same-date reduction and the next-date window
+    picked = right.select(*ks, right_date, *value_cols, *extra).repartition(*ks)
     picked = latest_version(picked.withColumn("_one", F.lit(1)), [*ks, right_date], "_one",
                             tie_break=tie_break).drop("_one")
     # after the reduction each (key, date) is unique, so the next row's date closes the interval;

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.temporal import asof_join, latest_per_key, trailing_count, validity_intervals
+from riskframe.session import cut_lineage
 from riskframe.tables import deposits, read_table
 
 
@@ -112,8 +113,9 @@ def point_in_time_training_rows(spark: SparkSession, data_dir: str) -> DataFrame
     merged from updates made up to the posting time, and the number of the
     account's other deposits posted in the previous 30 days.
     """
-    all_deps = deposits(spark, data_dir, ["txn_id", "account_id", "post_date", "posted_at",
-                                          "deposit_amount", "label"])
+    # the reduced feed feeds four branches: reduce it once and keep it
+    all_deps = cut_lineage(deposits(spark, data_dir, ["txn_id", "account_id", "post_date", "posted_at",
+                                                      "deposit_amount", "label"]))
     prior = trailing_count(all_deps.select("txn_id", "account_id", "posted_at"),
                            "account_id", "posted_at", 30 * 86400, "prior_deposits_30d")
     labelled = all_deps.filter(F.col("label").isNotNull())
