@@ -192,3 +192,20 @@ def test_listed_partitions_are_replaced_and_cleared(spark):
     for _ in range(2):
         overwrite_partitions(again, table, "d", values=["b", "c"])
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "a"), (2, "a"), (9, "b")]
+
+
+def test_backfill_is_idempotent_and_resumable(spark, odd_dir):
+    from riskframe.plans import daily_features as DF
+    from riskframe.tables import deposits, read_table
+    pop = read_table(spark, odd_dir, "population_daily", ["population_date", "account_id", "is_active"])
+    deps = deposits(spark, odd_dir, ["txn_id", "account_id", "post_date", "deposit_amount"])
+    full = f"{scratch_database(spark, 'full')}.f"
+    DF.backfill_deposit_features(pop, deps, full, "2020-01-01", "2025-01-02")
+    first = sorted(tuple(r) for r in spark.table(full).collect())
+    DF.backfill_deposit_features(pop, deps, full, "2020-01-01", "2025-01-02")
+    assert sorted(tuple(r) for r in spark.table(full).collect()) == first
+    # a run that stopped at the end of November is completed by the next run
+    part = f"{scratch_database(spark, 'part')}.f"
+    DF.backfill_deposit_features(pop, deps, part, "2020-01-01", "2024-12-01")
+    DF.backfill_deposit_features(pop, deps, part, "2020-01-01", "2025-01-02")
+    assert sorted(tuple(r) for r in spark.table(part).select(*spark.table(full).columns).collect()) == first
