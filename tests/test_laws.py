@@ -209,3 +209,29 @@ def test_backfill_is_idempotent_and_resumable(spark, odd_dir):
     DF.backfill_deposit_features(pop, deps, part, "2020-01-01", "2024-12-01")
     DF.backfill_deposit_features(pop, deps, part, "2020-01-01", "2025-01-02")
     assert sorted(tuple(r) for r in spark.table(part).select(*spark.table(full).columns).collect()) == first
+
+
+def test_document_fields_match_the_extractor(spark, sf_small):
+    from riskframe.plans import ingest
+    got = {r["path"]: r for r in ingest.landed_file_fields(spark, sf_small).collect()}
+    raw = duckdb.sql(f"SELECT path, content FROM '{sf_small}/landed_files.parquet'").fetchall()
+    assert len(got) == len(raw)
+    for path, blob in raw:
+        want = ingest.describe_landed_file(bytes(blob))
+        assert got[path]["error"] is None
+        assert (got[path]["kind"], got[path]["lines"], got[path]["first_line"]) == \
+            (want["kind"], want["lines"], want["first_line"])
+
+
+def test_extractor_failures_become_row_errors(spark):
+    from riskframe.sources.files import extract_document_fields
+    df = spark.createDataFrame([("a", b"ok"), ("b", b"\xff\xfe")], "path string, content binary")
+    out = {r["path"]: r for r in extract_document_fields(df, lambda b: {"text": b.decode("utf-8")}, ["text"]).collect()}
+    assert out["a"]["text"] == "ok" and out["a"]["error"] is None
+    assert out["b"]["text"] is None and out["b"]["error"].startswith("UnicodeDecodeError")
+
+
+def test_early_stopping_stays_within_the_round_budget(spark, sf_small):
+    r = modeling.early_stopping(spark, sf_small).first()
+    assert 1 <= r["rounds_used"] < 1000
+    assert 0.0 <= r["val_auc"] <= 1.0 and 0.0 <= r["oot_auc"] <= 1.0
