@@ -235,3 +235,27 @@ def test_early_stopping_stays_within_the_round_budget(spark, sf_small):
     r = modeling.early_stopping(spark, sf_small).first()
     assert 1 <= r["rounds_used"] < 1000
     assert 0.0 <= r["val_auc"] <= 1.0 and 0.0 <= r["oot_auc"] <= 1.0
+
+
+@pytest.mark.parametrize("job", [evaluation.running_goods_bads, evaluation.roc_by_group, evaluation.gains_by_version,
+                                 feature_jobs.deposit_feature_drift])
+def test_results_ignore_partition_count(spark, odd_dir, job):
+    def run(n):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            return sorted(tuple(None if v is None else (round(v, 9) if isinstance(v, float) else v) for v in r)
+                          for r in job(spark, odd_dir).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert run(3) == run(13)
+
+
+def test_gains_shares_end_at_one(spark, odd_dir):
+    rows = evaluation.gains_by_version(spark, odd_dir).collect()
+    last = {}
+    for r in rows:
+        if r["model_version"] not in last or r["score_band"] < last[r["model_version"]]["score_band"]:
+            last[r["model_version"]] = r
+    for r in last.values():
+        assert r["cum_total_pct"] == pytest.approx(1.0)
+        assert r["cum_bad_pct"] in (None, pytest.approx(1.0))
