@@ -134,7 +134,13 @@ def psi_table(old: DataFrame, new: DataFrame, value: str, by: Sequence[str], edg
                       F.element_at("_eff", F.col("_b") + 1).alias("lower_edge"),
                       F.element_at("_eff", F.col("_b") + 2).alias("upper_edge"),
                       o.alias("old_share"), n.alias("new_share"), term.alias("psi_term"))
-    return out.withColumn("psi", F.sum("psi_term").over(Window.partitionBy(*by)))
+    out = out.withColumn("psi", F.sum("psi_term").over(Window.partitionBy(*by)))
+    # a group whose old side has no values has no edges: one row with null shares and psi
+    no_edges = (tagged.select(*by).distinct()
+                .join(edges.filter(F.size("edges") > 0).select(*by), list(by), "left_anti"))
+    empty = no_edges.select(*by, F.lit(0).alias("bucket"), *[F.lit(None).cast("double").alias(c) for c in
+                            ["lower_edge", "upper_edge", "old_share", "new_share", "psi_term", "psi"]])
+    return out.unionByName(empty)
 
 
 # ---------------------------------------------------------------- gains and slices

@@ -203,3 +203,15 @@ def test_curve_metrics_against_brute_force(spark):
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert r["auc"] == pytest.approx(auc)
     assert not math.isnan(r["average_precision"])
+
+
+def test_psi_constant_and_empty_baselines(spark):
+    old = spark.createDataFrame([(1, 5.0)] * 4 + [(2, None)] * 3, "g int, x double")
+    new = spark.createDataFrame([(1, 5.0), (1, 7.0), (2, 1.0)], "g int, x double")
+    edges = M.approx_quantile_edges(old, "x", ["g"])
+    rows = {(r["g"], r["bucket"]): r for r in M.psi_table(old, new, "x", ["g"], edges).collect()}
+    # a constant baseline gives two buckets split at its value
+    assert rows[(1, 0)]["old_share"] == 1.0 and rows[(1, 1)]["new_share"] == 0.5
+    assert rows[(1, 1)]["old_share"] == 1e-6
+    # an all-null baseline has no edges and a null psi
+    assert rows[(2, 0)]["psi"] is None and len([k for k in rows if k[0] == 2]) == 1
