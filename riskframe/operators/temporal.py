@@ -55,8 +55,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left
     may use the right-side columns named in ``tie_cols``. The
     chosen right row is taken whole, so a null value is never filled from an
     older row. Unmatched left rows keep null values; null keys never match.
-    Output: the left columns, then ``value_cols``, then the right date under
-    ``date_alias`` (omitted when None).
+    Output: the left columns, then ``value_cols`` (suffixed ``_right`` when a left
+    column has the same name), then the right date under ``date_alias`` (omitted when None).
     """
     ks = _keys(keys)
     extra = [c for c in tie_cols if c not in {*ks, right_date, *value_cols}]
@@ -80,8 +80,9 @@ def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left
         in_force = (F.col("_r_from") < d) & (F.col("_r_to").isNull() | (d <= F.col("_r_to")))
     cond = [F.col(k) == F.col(f"_r_{k}") for k in ks] + [in_force]
     out = left.join(r, cond, "left")
+    # a right-side value named like a left column keeps the left one and gets a suffix
     select = [*[F.col(c) for c in left.columns],
-              *[F.col(f"_r_v_{c}").alias(c) for c in value_cols]]
+              *[F.col(f"_r_v_{c}").alias(c if c not in left.columns else f"{c}_right") for c in value_cols]]
     if date_alias:
         select.append(F.col("_r_from").alias(date_alias))
     return out.select(*select)

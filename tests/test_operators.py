@@ -215,3 +215,10 @@ def test_psi_constant_and_empty_baselines(spark):
     assert rows[(1, 1)]["old_share"] == 1e-6
     # an all-null baseline has no edges and a null psi
     assert rows[(2, 0)]["psi"] is None and len([k for k in rows if k[0] == 2]) == 1
+
+
+def test_asof_join_suffixes_clashing_names(spark):
+    left = spark.createDataFrame([(1, 1, d("2024-01-10"), 0.5)], "id int, k int, dt date, v double")
+    right = spark.createDataFrame([(1, d("2024-01-01"), 2.0)], "k int, eff date, v double")
+    out = asof_join(left, right, "k", "dt", "eff", ["v"])
+    assert out.columns == ["id", "k", "dt", "v", "v_right"] and tuple(out.first()) == (1, 1, d("2024-01-10"), 0.5, 2.0)
