@@ -444,8 +444,11 @@ SELECT *, CAST(row_number() OVER (ORDER BY capture_rate_2pct DESC, model_version
 
 
 def candidate_front(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-dominated (model version, cutoff) candidates: least overfit, least good amount
-    flagged, most bad amount caught in the top slice of the out-of-time sample."""
+    """Non-dominated (model version, cutoff) candidates on overfit gap and top-slice amounts.
+
+    The objectives are the least overfit, the least good amount flagged and the
+    most bad amount caught in the top slice of the out-of-time sample.
+    """
     cutoffs = [0.005, 0.01, 0.02, 0.05]
     gap = pr_overfit_gap(spark, data_dir).select("model_version", "gap")
     oot = scored_rows(spark, data_dir).select("model_version", "score_id", "prob_score", "label",

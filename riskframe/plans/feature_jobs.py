@@ -579,6 +579,7 @@ SELECT *, (old_share - new_share) * ln(old_share / new_share) AS psi_term,
 # ---------------------------------------------------------------- sampling
 
 def labelled_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits with a matured label, one row per txn_id."""
     return deposits(spark, data_dir, ["txn_id", "post_date", "label"]).filter(F.col("label").isNotNull())
 
 
