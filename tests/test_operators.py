@@ -222,3 +222,47 @@ def test_asof_join_suffixes_clashing_names(spark):
     right = spark.createDataFrame([(1, d("2024-01-01"), 2.0)], "k int, eff date, v double")
     out = asof_join(left, right, "k", "dt", "eff", ["v"])
     assert out.columns == ["id", "k", "dt", "v", "v_right"] and tuple(out.first()) == (1, 1, d("2024-01-10"), 0.5, 2.0)
+
+
+def test_config_select_enforces_types_and_nullability(spark):
+    from riskframe.plans.config_pipelines import select_from_config
+    src = spark.createDataFrame([(1, "a", "US"), (2, None, "US"), (3, "c", "CA")], "id int, name string, country string")
+    cfg = {"source": "t", "filter": "country = 'US'",
+           "columns": [{"name": "id", "type": "string", "nullable": False, "expr": "CAST(id AS STRING)"},
+                       {"name": "name", "type": "string"}]}
+    out = select_from_config(cfg, lambda _: src)
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [("1", "a"), ("2", None)]
+    strict = dict(cfg, columns=[{"name": "name", "type": "string", "nullable": False}])
+    with pytest.raises(Exception, match="name must not be null"):
+        select_from_config(strict, lambda _: src).collect()
+
+
+def test_cast_for_model_rejects_other_types(spark):
+    df = spark.createDataFrame([(1, 2.5, d("2024-01-01"))], "n int, x float, opened date")
+    out = G.cast_for_model(df, ["n", "x"])
+    assert [f.dataType.simpleString() for f in out.schema.fields[:2]] == ["bigint", "double"]
+    with pytest.raises(TypeError, match="opened"):
+        G.cast_for_model(df, ["n", "opened"])
+
+
+def test_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
+    from riskframe.sources.catalog_tables import scratch_database
+    from riskframe.streaming.deposit_counts import start_daily_channel_counts
+    schema = "txn_id long, post_date date, channel string, deposit_amount decimal(18,2), loaded_at timestamp_ntz"
+    src = str(tmp_path / "deliveries")
+    first = [(1, d("2024-01-01"), "ATM", 10, dt.datetime(2024, 1, 1, 1)),
+             (2, d("2024-01-01"), "ATM", 5, dt.datetime(2024, 1, 1, 2))]
+    later = [(1, d("2024-01-01"), "ATM", 12, dt.datetime(2024, 1, 9)),   # a correction
+             (2, d("2024-01-01"), "ATM", 5, dt.datetime(2024, 1, 1, 2)),  # a repeat
+             (3, d("2024-01-02"), "WIRE", None, dt.datetime(2024, 1, 20))]
+    db = scratch_database(spark, "stream_test")
+    ck = str(tmp_path / "checkpoint")
+    import decimal
+    for rows in (first, later):
+        data = [(a, b, c, None if v is None else decimal.Decimal(v), t) for a, b, c, v, t in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(src)
+        q = start_daily_channel_counts(spark, src, spark.read.parquet(src).schema, f"{db}.store", f"{db}.out", ck)
+        q.awaitTermination()
+    got = sorted((str(r[0]), r[1], r[2], None if r[3] is None else float(r[3]))
+                 for r in spark.table(f"{db}.out").select("post_date", "channel", "deposits", "total_amount").collect())
+    assert got == [("2024-01-01", "ATM", 2, 17.0), ("2024-01-02", "WIRE", 1, None)]
