@@ -225,6 +225,7 @@ def test_document_fields_match_the_extractor(spark, sf_small):
 
 def test_extractor_failures_become_row_errors(spark):
     from riskframe.sources.files import extract_document_fields
+    # made-up documents for the test; the second is deliberately not valid UTF-8
     df = spark.createDataFrame([("a", b"ok"), ("b", b"\xff\xfe")], "path string, content binary")
     out = {r["path"]: r for r in extract_document_fields(df, lambda b: {"text": b.decode("utf-8")}, ["text"]).collect()}
     assert out["a"]["text"] == "ok" and out["a"]["error"] is None
