@@ -132,6 +132,7 @@ def test_masked_one_hot_is_zero_on_masked_rows(spark):
 
 
 def _merchants(spark):
+    # made-up merchant rows for the test
     rows = ([("grocery", 0)] * 4 + [("gas", 0)] * 3 + [("online", 1)] * 2 + [("luxury", 1)] * 2)
     return spark.createDataFrame(rows, "merchant_category string, label int")
 
@@ -250,6 +251,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, tmp_path):
     from riskframe.streaming.deposit_counts import start_daily_channel_counts
     schema = "txn_id long, post_date date, channel string, deposit_amount decimal(18,2), loaded_at timestamp_ntz"
     src = str(tmp_path / "deliveries")
+    # made-up deliveries for the test
     first = [(1, d("2024-01-01"), "ATM", 10, dt.datetime(2024, 1, 1, 1)),
              (2, d("2024-01-01"), "ATM", 5, dt.datetime(2024, 1, 1, 2))]
     later = [(1, d("2024-01-01"), "ATM", 12, dt.datetime(2024, 1, 9)),   # a correction
