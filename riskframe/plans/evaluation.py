@@ -551,3 +551,20 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     new = rows.filter(F.col("sample") == "prod")
     edges = M.approx_quantile_edges(old, "prob_score", ["model_version"], 10, 1e-4)
     return M.psi_table(old, new, "prob_score", ["model_version"], edges)
+
+
+def score_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed bad rate against the mean score per score band, out-of-time sample, per version."""
+    rows = scored_rows(spark, data_dir)
+    band = F.bround(F.col("prob_score") * 1000.0, 0).cast("int")
+    return rows.groupBy("model_version", band.alias("score_band")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("prob_score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("bad_rate"))
+
+
+SCORE_BAND_CALIBRATION_SQL = f"""
+WITH {_ROWS_SQL}
+SELECT model_version, CAST(round_even(prob_score * 1000.0, 0) AS INTEGER) AS score_band, count(*) AS n,
+  avg(prob_score) AS mean_score, avg(CAST(label AS DOUBLE)) AS bad_rate
+FROM r GROUP BY 1, 2
+"""
