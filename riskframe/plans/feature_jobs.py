@@ -599,3 +599,57 @@ def train_test_oot_split(spark: SparkSession, data_dir: str, seed: int = 7) -> D
     oot = d.filter(F.col("post_date") >= F.lit(TRAIN_END).cast("date")).withColumn("split", F.lit("oot"))
     inside = stratified_split(_train(d), "label", "txn_id", 0.2, seed)
     return inside.unionByName(oot).select("txn_id", "label", "split")
+
+
+def monthly_amount_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability of deposit amounts in every month of 2024 against the 2023 baseline (exact decile edges)."""
+    from riskframe.operators.metrics import bucket_by_edges
+    d = deposits(spark, data_dir, ["txn_id", "post_date", "deposit_amount"])
+    both = cut_lineage(d.filter(F.year("post_date").isin(2023, 2024))
+                       .select("post_date", F.col("deposit_amount").cast("double").alias("x"),
+                               F.lit("deposit_amount").alias("feature")))
+    old = both.filter(F.year("post_date") == 2023)
+    new = both.filter(F.year("post_date") == 2024).withColumn("month", F.date_format("post_date", "yyyy-MM"))
+    edges = exact_lower_quantile_edges(old, "x", ["feature"], 10)
+    bucket = bucket_by_edges(F.col("x"), F.col("edges")).alias("bucket")
+    old_counts = old.join(edges, "feature").groupBy("feature", bucket).agg(F.count(F.lit(1)).alias("n_old"))
+    new_counts = new.join(edges, "feature").groupBy("feature", "month", bucket).agg(F.count(F.lit(1)).alias("n_new"))
+    months = new.groupBy("feature", "month").agg(F.count(F.lit(1)).alias("tot_new"))
+    tot_old = old.select(F.count(F.lit(1))).scalar()
+    grid = months.join(edges, "feature").select("feature", "month", "tot_new",
+                                                F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bucket"))
+    full = (grid.join(old_counts, ["feature", "bucket"], "left").join(new_counts, ["feature", "month", "bucket"], "left")
+            .fillna(0, subset=["n_old", "n_new"]))
+    o = F.col("n_old") / tot_old
+    n = F.col("n_new") / F.col("tot_new")
+    o = F.when(o == 0, F.lit(1e-6)).otherwise(o)
+    n = F.when(n == 0, F.lit(1e-6)).otherwise(n)
+    out = full.select("month", F.col("bucket").cast("int"), o.alias("old_share"), n.alias("new_share"))
+    out = out.withColumn("psi_term", (F.col("old_share") - F.col("new_share"))
+                         * F.log(F.col("old_share") / F.col("new_share")))
+    return out.withColumn("psi", F.sum("psi_term").over(Window.partitionBy("month")))
+
+
+MONTHLY_AMOUNT_PSI_SQL = f"""
+WITH {_DEPOSITS_SQL},
+o AS (SELECT CAST(deposit_amount AS DOUBLE) AS x FROM d WHERE year(post_date) = 2023),
+nw AS (SELECT strftime(post_date, '%Y-%m') AS month, CAST(deposit_amount AS DOUBLE) AS x FROM d
+       WHERE year(post_date) = 2024),
+r AS (SELECT x, row_number() OVER (ORDER BY x) AS pos, count(*) OVER () AS n FROM o WHERE x IS NOT NULL),
+e AS (SELECT list_sort(list(DISTINCT x)) AS edges FROM r, range(11) t(i)
+      WHERE pos = greatest(1, CAST(ceil(i * n / 10.0) AS BIGINT))),
+ob AS (SELECT CASE WHEN x IS NULL THEN len(edges) - 2
+                   ELSE len(list_filter(edges[2:len(edges) - 1], lambda v: v < x)) END AS bucket FROM o, e),
+nb AS (SELECT month, CASE WHEN x IS NULL THEN len(edges) - 2
+                   ELSE len(list_filter(edges[2:len(edges) - 1], lambda v: v < x)) END AS bucket FROM nw, e),
+m AS (SELECT month, count(*) AS tot FROM nw GROUP BY 1),
+grid AS (SELECT m.month, m.tot, unnest(range(CAST(len(e.edges) - 1 AS BIGINT))) AS bucket FROM m, e),
+s AS (SELECT grid.month, CAST(grid.bucket AS INTEGER) AS bucket,
+        (SELECT count(*) FROM ob WHERE ob.bucket = grid.bucket) / (SELECT count(*) FROM o) AS os,
+        (SELECT count(*) FROM nb WHERE nb.bucket = grid.bucket AND nb.month = grid.month) / grid.tot AS ns
+      FROM grid),
+f AS (SELECT month, bucket, CASE WHEN os = 0 THEN 1e-6 ELSE os END AS old_share,
+        CASE WHEN ns = 0 THEN 1e-6 ELSE ns END AS new_share FROM s)
+SELECT *, (old_share - new_share) * ln(old_share / new_share) AS psi_term,
+  sum((old_share - new_share) * ln(old_share / new_share)) OVER (PARTITION BY month) AS psi FROM f
+"""
