@@ -55,8 +55,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each one starts (with the end at last)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts, "")
-    wide = pa.types.is_large_string(texts.type)
+    texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else "")
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1]
     at = at.astype(np.int64)
@@ -109,6 +109,22 @@ def word_hash(word: str) -> np.uint64:
     return words(pa.array([word]), b"").hashes[0]
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash data[i:i + width] for each i that has as many bytes."""
+    n = len(data)
+    if n < width:
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_tables(n + 1)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
+    return mix((total[width:] - total[:-width]) * inverse[:n - width + 1])
+
+
+def binary_bytes(column: pa.ChunkedArray) -> np.ndarray:
+    """All values of a binary column without nulls, end to end."""
+    return np.concatenate([utf8(chunk)[0] for chunk in column.chunks])
+
+
 def ngrams(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     """Hash the words at i + offset, in order, for each i that has them all (across documents too)."""
     n = max(0, len(hashes) - offsets[-1])
