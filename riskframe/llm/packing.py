@@ -10,12 +10,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskframe.llm import bytewords
 from riskframe.session import cut_lineage
@@ -29,28 +32,61 @@ COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
 class WordTokenizer:
     """Token ids of whole texts, as little-endian 32-bit values, through a cache of words.
 
-    It suits tokenizers that drop white space and never join what it separates: the ids of a text
-    are then those of its words, one after the other.
+    It suits tokenizers that fold case, drop white space and never join what it separates: the ids of
+    a text are then those of its words, one after the other. ``word_end`` ends the tokens that end a word.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, path: str, most_words: int = 600_000, word_end: str = "</w>"):
         self._tokenizer = Tokenizer.from_file(path)
-        self._most, self._words = most_words, {}
+        self._most, self._words, self._cores = most_words, {}, {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_cores(self, cores: list[str]) -> None:
+        """Encode many words in one text where each proves to be one word to the tokenizer too."""
+        groups = [cores[k:k + 500] for k in range(0, len(cores), 500)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            cuts = np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) + 1
+            if len(cuts) == len(group) and all(map(str.isalpha, group)):
+                cuts = [0, *(cuts * WIDTH).tolist()]
+                self._cores.update(zip(group, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+            else:
+                self._cores.update(zip(group, self._encode(group)))
+
+    def _learn(self, words: set[str]) -> None:
+        """Cache new words; letters and the punctuation behind them are looked up apart."""
+        parts = []
+        for word in words:
+            core = word.rstrip(".,;:!?")
+            if not core.lower()[-1:].isalnum():  # else its last sign and the punctuation may be one word
+                core = word
+            parts.append((word, core.lower() if core.isascii() else core, word[len(core):]))
+        new = {p for _, core, tail in parts for p in (core, tail)}.difference(self._cores)
+        self._encode_cores([w for w in new if w.isalpha()])
+        rest = [w for w in new if not w.isalpha()]
+        self._cores.update(zip(rest, self._encode(rest)))
+        self._words.update((word, self._cores[core] + self._cores[tail]) for word, core, tail in parts)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self._words) > self._most:
-            self._words = {}
-        new = list(set().union(*split) - self._words.keys())
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._words[word] = b"".join(i.to_bytes(WIDTH, "little") for i in found.ids)
+            self._words, self._cores = {}, {}
+        self._learn(set().union(*split).difference(self._words))
         ids = self._words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that its cache lasts."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
 class WindowPacker:
     """Open windows of pieces (document, start, ids, tokens of the document)."""
 
@@ -129,7 +165,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
     long, or a smaller power of two where leftovers were merged.
     """
     def run(batches):
-        words = WordTokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
+        words = word_tokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
         packer = WindowPacker(capacity, most_open)
         part = TaskContext.get().partitionId()
         end, number = end_id.to_bytes(WIDTH, "little"), part << 32

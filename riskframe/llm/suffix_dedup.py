@@ -24,29 +24,26 @@ from riskframe.tables import read_table
 SEED = 32
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.ndarray:
-    """``best`` over values[i:i + width] for each i, with ``fill`` beyond the end."""
-    n = len(values)
-    blocks = -(-(n + width) // width)
-    padded = np.full(blocks * width, fill, values.dtype)
-    padded[:n] = values
-    grid = padded.reshape(blocks, width)
-    ahead = best.accumulate(grid, axis=1).reshape(-1)
-    behind = best.accumulate(grid[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    return best(behind[:n], ahead[width - 1:width - 1 + n])
+def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """``best`` over values[i:i + width] for each i that has as many values."""
+    done = 1
+    while 2 * done <= width:
+        values = best(values[:-done], values[done:])
+        done *= 2
+    rest = width - done
+    return best(values[:len(values) - rest], values[rest:]) if rest else values
 
 
 def sample_positions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Samples of texts end to end: place, hash and text. Every string of ``length`` bytes in a text has one."""
-    n = len(data) - SEED + 1
-    if n <= 0:
+    width = length - SEED + 1
+    if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     hashes = bytewords.window_hashes(data, SEED)
-    width = length - SEED + 1
-    lowest = _sliding(hashes, width, np.minimum, 2 ** 64 - 1)
+    order = (hashes >> np.uint64(32)).astype(np.uint32)
+    lowest = np.pad(_sliding(order, width, np.minimum), width - 1)
     # a place is a sample if it is the lowest of any window that it is in
-    highest = _sliding(np.concatenate([lowest[:1].repeat(width - 1), lowest]), width, np.maximum, 0)[:n]
-    places = np.flatnonzero(hashes == highest)
+    places = np.flatnonzero(order == _sliding(lowest, width, np.maximum))
     text = np.searchsorted(at, places, side="right") - 1
     whole = places + SEED <= at[text + 1]
     return places[whole], hashes[places[whole]], text[whole]
@@ -54,7 +51,7 @@ def sample_positions(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.
 
 def _samples(length: int):
     def run(batches):
-        for batch in bytewords.slices(batches):
+        for batch in bytewords.slices(batches, most=1 << 18):
             data, at = bytewords.utf8(batch.column("text"))
             places, hashes, text = sample_positions(data, at, length)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
