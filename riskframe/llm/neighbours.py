@@ -131,11 +131,9 @@ def _search(k: int, beam: int):
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """Rows whose vector can take part: not null, not zero, all components finite, and as long as most are."""
+    """Rows whose vector can take part: not null, not zero, and all components finite."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.select("vec_id", "embedding").filter(finite & F.exists("embedding", lambda x: x != 0))
-    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("embedding") == (usual["n"] if usual else 0))
+    return table.select("vec_id", "embedding").filter(finite & F.exists("embedding", lambda x: x != 0))
 
 
 def nearest(table: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 4000, block_rows: int = 4000, beam: int = BEAM) -> DataFrame:
@@ -143,10 +141,13 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, in
     double precision; ties go to the smaller id. Equal vectors are one node of the graph, with the
-    k + 1 smallest ids that carry them, as no others can be among the nearest. Unusable vectors and
-    empty tables give no rows.
+    k + 1 smallest ids that carry them, as no others can be among the nearest. Unusable vectors, those
+    not as long as most in ``table``, and empty tables give no rows.
     """
     rows = usable_vectors(table)
+    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    as_long = F.size("embedding") == (usual["n"] if usual else 0)
+    rows = rows.filter(as_long)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = cut_lineage(rows.distinct().withColumn("_n", F.row_number().over(same)).filter(F.col("_n") <= k + 1)
                         .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
@@ -154,7 +155,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int =
     shards = max(1, -(-nodes.count() // shard_rows))
     index = cut_lineage(nodes.withColumn("shard", F.pmod(F.xxhash64("first_id"), F.lit(shards)).cast("int")).groupBy("shard")
                         .applyInPandas(_index_shard, "shard int, size int, vectors binary, graph binary, ids array<array<long>>"))
-    asked = usable_vectors(queries)
+    asked = usable_vectors(queries).filter(as_long)
     blocks = max(1, -(-asked.count() // block_rows))
     grouped = (asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
                .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("q"))
