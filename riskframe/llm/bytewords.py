@@ -122,7 +122,8 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def binary_bytes(column: pa.ChunkedArray) -> np.ndarray:
     """All values of a binary column without nulls, end to end."""
-    return np.concatenate([utf8(chunk)[0] for chunk in column.chunks])
+    parts = [utf8(chunk)[0] for chunk in column.chunks]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def ngrams(hashes: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:

@@ -78,7 +78,7 @@ def _contexts(length: int):
     left = length - SEED
 
     def run(batches):
-        for batch in bytewords.slices(batches):
+        for batch in bytewords.slices(b.filter(b.column("places").is_valid()) for b in batches):
             data, at = bytewords.utf8(batch.column("text"))
             lists = batch.column("places")
             text = pc.list_parent_indices(lists).to_numpy()
@@ -133,7 +133,8 @@ def _repeats(length: int):
         rows = [b for b in batches if b.num_rows]
         if not rows:
             return
-        table = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("at", "ascending")]).combine_chunks()
+        table = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("at", "ascending")])
+        rows.clear()  # the contexts are large
         doc, at, size = (table[c].to_numpy() for c in ("doc_id", "at", "size"))
         context = bytewords.binary_bytes(table["context"]).reshape(len(doc), -1)
         low, high = induce_repeats(context, at, size - at, length)
@@ -180,10 +181,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     samples = texts.mapInArrow(_samples(length), "seed long, doc_id long, at long")
     often = samples.repartition("seed").mapInArrow(_repeated, "doc_id long, at long")
     places = often.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("places"))
-    around = texts.join(places, "doc_id").mapInArrow(_contexts(length), "seed long, doc_id long, at long, size long, context binary")
+    # both joins keep all texts, so that Spark shuffles them once
+    around = texts.join(places, "doc_id", "left").mapInArrow(_contexts(length), "seed long, doc_id long, at long, size long, context binary")
     found = around.repartition("seed").mapInArrow(_repeats(length), "doc_id long, start long, end long")
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marks = cut_lineage(spans.withColumn("is_copy", F.lit(False)).unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True))
+    marks = spans.withColumn("is_copy", F.lit(False)).unionByName(copies.withColumn("is_copy", F.lit(True)), allowMissingColumns=True)
     return texts.join(marks, "doc_id", "left").mapInArrow(
         _cut_out(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
