@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_KEYS = 10_000
 TEXT_MAP = "map<string,string>"
 
 
@@ -25,12 +24,9 @@ def as_text_map(col: str | Column) -> Column:
     return F.from_json(_c(col), TEXT_MAP)
 
 
-def json_keys(df: DataFrame, col: str, limit: int = MAX_KEYS) -> list[str]:
-    """Sorted top-level keys found anywhere in a JSON column (bounded; raises above ``limit``)."""
-    keys = (df.select(F.explode(F.map_keys(as_text_map(col))).alias("k")).distinct()
-            .limit(limit + 1).collect())
-    if len(keys) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct keys")
+def json_keys(df: DataFrame, col: str) -> list[str]:
+    """Sorted top-level keys found anywhere in a JSON column; each becomes a column, so callers know them to be few."""
+    keys = (df.select(F.explode(F.map_keys(as_text_map(col))).alias("k")).distinct().collect())
     return sorted(r["k"] for r in keys)
 
 
@@ -59,7 +55,7 @@ def merge_json_objects(df: DataFrame, id_col: str, json_col: str, order: Sequenc
     entries = parsed.select(id_col, rank.alias("_o"), F.explode("_m").alias("_k", "_v"))
     latest = entries.groupBy(id_col, "_k").agg(F.max_by(F.struct("_v"), "_o").alias("_w"))
     keys = list(keys) if keys is not None else sorted(
-        r["_k"] for r in latest.select("_k").distinct().limit(MAX_KEYS + 1).collect())
+        r["_k"] for r in latest.select("_k").distinct().collect())
     wide = latest.groupBy(id_col).pivot("_k", keys).agg(F.first(F.col("_w._v")))
     ids = parsed.select(id_col).distinct()
     return ids.join(wide, id_col, "left").select(id_col, *keys)

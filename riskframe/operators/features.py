@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.metrics import interpolated_quantiles
 
-MAX_LEARNED_CATEGORIES = 10_000
 
 
 # ---------------------------------------------------------------- category risk and groups
@@ -161,11 +160,9 @@ def chi_square(df: DataFrame, features: Mapping[str, Column], label: str) -> Dat
 
 # ---------------------------------------------------------------- encoders
 
-def distinct_values(df: DataFrame, col: str, limit: int = MAX_LEARNED_CATEGORIES) -> list:
-    """Sorted distinct non-null values of a column (bounded metadata; raises above ``limit``)."""
-    vals = df.select(col).filter(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values")
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values of a column; each becomes a column or an index entry."""
+    vals = df.select(col).filter(F.col(col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in vals)
 
 

@@ -46,7 +46,7 @@ def validity_intervals(history: DataFrame, keys: str | Sequence[str], date_col:
 def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_date: str,
               right_date: str, value_cols: Sequence[str], allow_same_day: bool = True,
               tie_break: Sequence[Column] = (), tie_cols: Sequence[str] = (),
-              date_alias: str | None = None) -> DataFrame:
+              date_alias: str | None = None, parts: int = 4) -> DataFrame:
     """Left join each left row to the right row in force at its date.
 
     The match is the right row of the same key with the greatest date ``<=`` the
@@ -55,6 +55,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left
     may use the right-side columns named in ``tie_cols``. The
     chosen right row is taken whole, so a null value is never filled from an
     older row. Unmatched left rows keep null values; null keys never match.
+    A key's left rows are dealt over ``parts`` by date and each interval is repeated for all of them,
+    which gives both sides a shuffle right below the join, so that Spark can split a hot key further.
     Output: the left columns, then ``value_cols`` (suffixed ``_right`` when a left
     column has the same name), then the right date under ``date_alias`` (omitted when None).
     """
@@ -72,13 +74,15 @@ def asof_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left
         intervals = intervals.filter(F.col(k).isNotNull())
     r = intervals.select(*[F.col(k).alias(f"_r_{k}") for k in ks],
                          F.col(right_date).alias("_r_from"), F.col("_valid_to").alias("_r_to"),
-                         *[F.col(c).alias(f"_r_v_{c}") for c in value_cols])
+                         *[F.col(c).alias(f"_r_v_{c}") for c in value_cols],
+                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_r_part"))
     d = F.col(left_date)
     if allow_same_day:
         in_force = (F.col("_r_from") <= d) & (F.col("_r_to").isNull() | (d < F.col("_r_to")))
     else:
         in_force = (F.col("_r_from") < d) & (F.col("_r_to").isNull() | (d <= F.col("_r_to")))
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in ks] + [in_force]
+    part = F.pmod(F.hash(d), F.lit(parts))
+    cond = [F.col(k) == F.col(f"_r_{k}") for k in ks] + [part == F.col("_r_part"), in_force]
     out = left.join(r, cond, "left")
     # a right-side value named like a left column keeps the left one and gets a suffix
     select = [*[F.col(c) for c in left.columns],
@@ -138,7 +142,7 @@ def lookback_features(population: DataFrame, daily: DataFrame, key: str, pop_dat
     both = p.unionByName(d)
     out = both.select(key, "_d", "_pop",
                       F.coalesce(F.sum("_day_n").over(w), F.lit(0)).cast("bigint").alias(count_col),
-                      F.sum("_day_amt").over(w).alias(sum_col))
+                      F.sum("_day_amt").over(w).cast(daily.schema["_day_amt"].dataType).alias(sum_col))
     return out.filter(F.col("_pop")).withColumnRenamed("_d", pop_date).drop("_pop")
 
 

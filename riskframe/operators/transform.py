@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_DISTINCT_VALUES = 100_000
-
 
 def filter_rows(df: DataFrame, condition: str | None) -> DataFrame:
     """Keep rows where a Spark SQL condition is true (null counts as false); blank keeps all."""
@@ -18,21 +16,14 @@ def filter_rows(df: DataFrame, condition: str | None) -> DataFrame:
     return df.filter(F.coalesce(F.expr(condition), F.lit(False)))
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = MAX_DISTINCT_VALUES) -> DataFrame:
-    """The distinct values of a column, null included, for a picker (bounded by ``limit``)."""
-    return df.select(col).distinct().limit(limit)
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of a column, null included, for a picker."""
+    return df.select(col).distinct()
 
 
 def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Keep rows whose value is one of ``values`` (exact; null never matches).
-
-    Long lists are joined as a small table instead of a literal IN list.
-    """
-    if len(values) <= 1000:
-        return df.filter(F.col(col).isin(*values))
-    spark = df.sparkSession
-    chosen = spark.createDataFrame([(v,) for v in values], f"_v {df.schema[col].dataType.simpleString()}")
-    return df.join(chosen, F.col(col) == F.col("_v"), "left_semi")
+    """Keep rows whose value is one of ``values`` (exact; null never matches)."""
+    return df.filter(F.col(col).isin(*values))
 
 
 def as_plain_text(df: DataFrame, col: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import dates as D
 from riskframe.operators.temporal import daily_totals, dates_to_run, lookback_features
+from riskframe.session import cut_lineage
 from riskframe.sources.catalog_tables import overwrite_partitions, scratch_database, table_exists
 from riskframe.tables import deposits, read_table
 
@@ -46,8 +47,13 @@ def backfill_deposit_features(population: DataFrame, deps: DataFrame, table: str
     existing = spark.table(table) if table_exists(spark, table) else None
     pending = dates_to_run(population, "population_date", existing, "feature_date", earliest, today,
                            max_daily_lag_days, rerun_last_n_days)
-    features = deposit_window_features(population, deps, pending, lookback_days)
-    overwrite_partitions(features, table, "feature_date")
+    pending = cut_lineage(pending)
+    span = pending.agg(F.min("feature_date").alias("first"), F.max("feature_date").alias("last")).first()
+    if span["first"] is None:
+        pending, span = pending.limit(0), {"first": today, "last": today}
+    recent = deps.filter(F.col("post_date").between(F.date_sub(F.lit(span["first"]).cast("date"), lookback_days - 1), F.lit(span["last"])))
+    features = deposit_window_features(population, recent, pending, lookback_days)
+    overwrite_partitions(features.hint("rebalance", "feature_date"), table, "feature_date")
 
 
 def deposit_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

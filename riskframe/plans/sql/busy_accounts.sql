@@ -1,4 +1,4 @@
 SELECT account_id, count(*) AS deposits, sum(deposit_amount) AS total_amount
 FROM month_deposits
 GROUP BY account_id
-HAVING count(*) BETWEEN 3 AND 100000
+HAVING count(*) >= 3

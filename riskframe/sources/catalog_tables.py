@@ -15,9 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.session import scratch_root
-
-MAX_LISTED_PARTITIONS = 100_000
+from riskframe.session import cut_lineage, scratch_root
 
 
 def scratch_database(spark: SparkSession, name: str) -> str:
@@ -74,17 +72,15 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str,
     """
     spark = df.sparkSession
     if values is not None:
-        df = df.filter(F.col(partition_col).isin(*values))
+        df = cut_lineage(df.filter(F.col(partition_col).isin(*values)))  # written and listed, but computed once
     if not table_exists(spark, table):
         write_table(df.limit(0), table, "overwrite", [partition_col])
     ordered = df.select(*spark.table(table).columns)
     with dynamic_partition_overwrite(spark):
         ordered.write.insertInto(table, overwrite=True)
     if values is not None:
-        present = {str(r[0]) for r in spark.table(table).filter(F.col(partition_col).isin(*values))
-                   .select(partition_col).distinct().limit(MAX_LISTED_PARTITIONS).collect()}
         written = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
-        drop_partitions(spark, table, partition_col, sorted(present - written))
+        drop_partitions(spark, table, partition_col, sorted({str(v) for v in values} - written))
 
 
 def compact(df: DataFrame, table: str, partition_by: Sequence[str],

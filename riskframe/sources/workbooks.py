@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from riskframe.sources.files import scan_files
 
-MAX_HEADERS = 10_000
 # cell text keeps its leading and trailing spaces
 KEEP_SPACES = {"ignoreSurroundingSpaces": "false"}
 PART = re.compile(r"^xl/(sharedStrings\.xml|worksheets/sheet(\d+)\.xml)$")
@@ -81,9 +80,7 @@ def ingest_workbooks(spark: SparkSession, root: str, all_sheets: bool = False) -
         cells = cells.join(first, "path").filter(F.col("sheet") == F.col("_first")).drop("_first")
     header = cells.filter(F.col("row_no") == 1).select("path", "sheet", "col", F.trim("value").alias("header"))
     data = cells.filter(F.col("row_no") > 1).join(header, ["path", "sheet", "col"])
-    names = [r[0] for r in header.select("header").distinct().limit(MAX_HEADERS + 1).collect()]
-    if len(names) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} distinct header names")
+    names = [r[0] for r in header.select("header").distinct().collect()]
     names = sorted(n for n in names if n)
     wide = data.groupBy("path", "sheet", "row_no").pivot("header", names).agg(F.first("value"))
     return wide.withColumnRenamed("path", "source_path")
