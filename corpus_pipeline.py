@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the sources' target weights ask for."""
-    return mixing.mix_documents(mixing.with_quality(docs, sf_dir)).select(docs.columns)
+    return mixing.mix_documents(docs, mixing.labelled_quality(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

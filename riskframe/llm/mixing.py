@@ -46,18 +46,24 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, cycl
     return sources.withColumn("target", F.least(F.col("weight") * level, F.col("source_size") * most))
 
 
-def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17, ranges: int = 1 << 14) -> DataFrame:
+def plan_mix(docs: DataFrame, quality: DataFrame | None = None, share: float = 1.5, most: float = 2.0, seed: int = 17,
+             ranges: int = 1 << 14) -> DataFrame:
     """How many words of each document the mix takes.
 
-    ``docs`` has ``doc_id``, ``text``, ``source`` and may have ``quality``, a positive weight (null: 1);
-    null is a source of its own. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
+    ``docs`` has ``doc_id``, ``text`` and ``source``, where null is a source of its own. ``quality`` has a
+    positive weight under that name for some or all ``doc_id``; others weigh 1, and of repeated ids the
+    largest counts. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
     and ``taken``: a multiple of the size, but for one document per source that the budget cuts.
     Empty documents take nothing. The keys are cut into ``ranges`` of equal probability that are
     summed before any rows are sorted, so that no task sees a whole source.
     """
-    quality = F.coalesce("quality", F.lit(1.0)) if "quality" in docs.columns else F.lit(1.0)
-    key = -F.log1p(-seeded_uniform(seed, "doc_id")) / quality
-    rows = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"))
+    weight = F.lit(1.0)
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))  # texts never enter a shuffle
+    if quality is not None:
+        rows = rows.join(quality.groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id", "left")
+        weight = F.coalesce("quality", F.lit(1.0))
+    key = -F.log1p(-seeded_uniform(seed, "doc_id")) / weight
+    rows = cut_lineage(rows.select("doc_id", "source", "size", key.alias("key"))
                        .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges).cast("int")))
     summed = cut_lineage(rows.groupBy("source", "range").agg(F.sum("size").alias("words")))
     targets = source_targets(summed.groupBy("source").agg(F.sum("words").alias("source_size")), share, most)
@@ -75,22 +81,21 @@ def plan_mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int =
                          (epochs * F.col("size") + part).cast("long").alias("taken"))
 
 
-def mix_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mix_documents(docs: DataFrame, quality: DataFrame | None = None, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mix itself: each document as often as it is taken, the one that the budget cuts as a whole."""
-    plan = plan_mix(docs, share, most).groupBy("doc_id").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
+    plan = plan_mix(docs, quality, share, most).groupBy("doc_id").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
     copies = F.ceil(F.try_divide("_taken", "_size")).cast("int")
     return (docs.join(plan, "doc_id").filter("_taken > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_taken", "_size", "_copy"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(docs.columns))
 
 
-def with_quality(docs: DataFrame, data_dir: str, low: float = 0.5) -> DataFrame:
-    """Add ``quality``: ``low`` for documents labelled as bad, else 1."""
-    labels = read_table(docs.sparkSession, data_dir, "labels", ["doc_id", "quality"])
-    bad = labels.filter("quality = 0").select("doc_id").distinct().withColumn("quality", F.lit(low))
-    return docs.drop("quality").join(bad, "doc_id", "left")
+def labelled_quality(spark: SparkSession, data_dir: str, low: float = 0.5) -> DataFrame:
+    """``quality`` of the documents labelled as bad: ``low``, where others weigh 1."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    return labels.filter("quality = 0").select("doc_id", F.lit(low).alias("quality"))
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from each document so that the sources reach targets weighted 5, 2, 1, in turn."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
-    return plan_mix(with_quality(docs, data_dir)).drop("source")
+    return plan_mix(docs, labelled_quality(spark, data_dir)).drop("source")
