@@ -143,6 +143,30 @@ def psi_table(old: DataFrame, new: DataFrame, value: str, by: Sequence[str], edg
     return out.unionByName(empty)
 
 
+def psi_by_period(old: DataFrame, new: DataFrame, value: str, by: Sequence[str], period: str, edges: DataFrame,
+                  floor: float = 1e-6) -> DataFrame:
+    """Population stability of every period of ``new`` against all of ``old``, per group.
+
+    Buckets and shares are those of :func:`psi_table`. Returns ``by``, ``period`` and ``psi``; groups
+    without edges are left out.
+    """
+    bucket = bucket_by_edges(F.col(value), F.col("edges")).alias("_b")
+    edges = edges.filter(F.size("edges") > 0)
+    one = F.count(F.lit(1))
+    before = old.join(edges, list(by)).groupBy(*by, bucket).agg(one.alias("_n_old"))
+    before = before.withColumn("_all_old", F.sum("_n_old").over(Window.partitionBy(*by)))
+    after = new.join(edges, list(by)).groupBy(*by, period, bucket).agg(one.alias("_n_new"))
+    last = F.when(F.size("edges") == 1, 1).otherwise(F.size("edges") - 2)
+    grid = (after.groupBy(*by, period).agg(F.sum("_n_new").alias("_all_new")).join(edges, list(by))
+            .join(before.groupBy(*by).agg(F.max("_all_old").alias("_all_old")), list(by))
+            .select(*by, period, "_all_new", "_all_old", F.explode(F.sequence(F.lit(0), last)).alias("_b")))
+    full = (grid.join(before.drop("_all_old"), [*by, "_b"], "left").join(after, [*by, period, "_b"], "left")
+            .fillna(0, subset=["_n_old", "_n_new"]))
+    o, n = (F.when(F.col(c) == 0, F.lit(floor)).otherwise(F.col(c) / F.col(total))
+            for c, total in (("_n_old", "_all_old"), ("_n_new", "_all_new")))
+    return full.groupBy(*by, period).agg(F.sum((o - n) * F.log(o / n)).alias("psi"))
+
+
 # ---------------------------------------------------------------- gains and slices
 
 def gains_table(df: DataFrame, by: Sequence[str], label: str, prob: str, amount: str,

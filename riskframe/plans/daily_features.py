@@ -241,3 +241,29 @@ c AS (SELECT d AS cal_date, is_holiday, bd AS is_business_day,
       FROM f)
 SELECT * FROM c WHERE cal_date BETWEEN (SELECT lo FROM r) AND (SELECT hi FROM r)
 """
+
+
+def feature_row_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of active accounts that have a feature row on each population date; a failed run shows as 0."""
+    population = read_table(spark, data_dir, "population_daily", ["population_date", "account_id", "is_active"])
+    features = read_table(spark, data_dir, "account_features_daily", ["feature_date", "account_id"])
+    featured = features.select(F.col("feature_date").alias("population_date"), "account_id").distinct() \
+        .withColumn("featured", F.lit(True))
+    active = F.max(F.coalesce("is_active", F.lit(False))).alias("active")
+    accounts = population.groupBy("population_date", "account_id").agg(active) \
+        .join(featured, ["population_date", "account_id"], "left")
+    counts = accounts.groupBy("population_date").agg(
+        F.count_if("active").alias("active_accounts"),
+        F.count_if(F.col("active") & F.col("featured")).alias("covered_accounts"))
+    return counts.withColumn("coverage", F.try_divide("covered_accounts", "active_accounts"))
+
+
+FEATURE_ROW_COVERAGE_SQL = """
+WITH a AS (SELECT DISTINCT population_date, account_id FROM population_daily WHERE is_active),
+c AS (SELECT population_date, count(*) AS active,
+             count(*) FILTER (WHERE (population_date, account_id) IN (SELECT (feature_date, account_id) FROM account_features_daily)) AS covered
+      FROM a GROUP BY 1)
+SELECT d.population_date, coalesce(active, 0) AS active_accounts, coalesce(covered, 0) AS covered_accounts,
+  covered / active AS coverage
+FROM (SELECT DISTINCT population_date FROM population_daily) d LEFT JOIN c USING (population_date)
+"""

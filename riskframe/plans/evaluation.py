@@ -568,3 +568,65 @@ SELECT model_version, CAST(round_even(prob_score * 1000.0, 0) AS INTEGER) AS sco
   avg(prob_score) AS mean_score, avg(CAST(label AS DOUBLE)) AS bad_rate
 FROM r GROUP BY 1, 2
 """
+
+
+def monthly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and month: score drift against development, and ranking quality where outcomes are known."""
+    by = ["model_version", "month"]
+    rows = read_table(spark, data_dir, "score_log", ["score_id", "model_version", "sample", "scored_at", "prob_score", "label"]) \
+        .withColumn("prob_score", nan_to_null("prob_score"))
+    old = rows.filter(F.col("sample") == "dev")
+    new = rows.filter(F.col("sample").isin("oot", "prod")).withColumn("month", F.trunc("scored_at", "month"))
+    edges = M.exact_lower_quantile_edges(old, "prob_score", ["model_version"], 10)
+    drift = M.psi_by_period(old, new, "prob_score", ["model_version"], "month", edges)
+    known = new.filter(F.col("label").isNotNull() & F.col("prob_score").isNotNull())
+    curve = M.curve_metrics(known, by, "label", "prob_score").select(*by, "auc")
+    ranked = global_order(known, M.score_order("prob_score", "score_id"), by, position="_pos", group_rows="_n")
+    top = F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(0.02)))
+    bad = F.col("label") == 1
+    quality = ranked.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("labelled"), F.avg("label").alias("bad_rate"),
+        F.coalesce(F.try_divide(F.count_if(top & bad), F.count_if(bad)), F.lit(0.0)).alias("capture_rate_2pct"))
+    return (new.groupBy(*by).agg(F.count(F.lit(1)).alias("scored")).join(drift, by, "left").join(quality, by, "left")
+            .join(curve, by, "left").fillna(0, subset=["labelled"])
+            .select(*by, "scored", "psi", "labelled", "bad_rate", "auc", "capture_rate_2pct"))
+
+
+MONTHLY_MONITORING_SQL = """
+WITH s AS (SELECT score_id, model_version, sample, label, CAST(date_trunc('month', scored_at) AS DATE) AS month,
+                  CASE WHEN NOT isnan(prob_score) THEN prob_score END AS x FROM score_log),
+old AS (SELECT * FROM s WHERE sample = 'dev'), new AS (SELECT * FROM s WHERE sample IN ('oot', 'prod')),
+r AS (SELECT model_version, x, row_number() OVER (PARTITION BY model_version ORDER BY x) AS pos,
+             count(*) OVER (PARTITION BY model_version) AS n FROM old WHERE x IS NOT NULL),
+q AS (SELECT model_version, list_sort(list(DISTINCT x)) AS e FROM r, range(11) t(i)
+      WHERE pos = greatest(1, CAST(ceil(i * n / 10.0) AS BIGINT)) GROUP BY 1),
+e AS (SELECT model_version, CASE WHEN len(e) = 1 THEN [e[1], e[1], e[1]] ELSE e END AS e FROM q),
+ob AS (SELECT model_version, CASE WHEN x IS NULL THEN len(e) - 2
+                                  ELSE len(list_filter(e[2:len(e) - 1], lambda v: v < x)) END AS b, count(*) AS k
+       FROM old JOIN e USING (model_version) GROUP BY 1, 2),
+nb AS (SELECT model_version, month, CASE WHEN x IS NULL THEN len(e) - 2
+                                         ELSE len(list_filter(e[2:len(e) - 1], lambda v: v < x)) END AS b, count(*) AS k
+       FROM new JOIN e USING (model_version) GROUP BY 1, 2, 3),
+ot AS (SELECT model_version, count(*) AS t FROM old GROUP BY 1),
+nt AS (SELECT model_version, month, count(*) AS t FROM new GROUP BY 1, 2),
+g AS (SELECT nt.model_version, nt.month, nt.t, unnest(range(CAST(len(e.e) - 1 AS BIGINT))) AS b FROM nt JOIN e USING (model_version)),
+sh AS (SELECT g.model_version, g.month, coalesce(nullif(coalesce(ob.k, 0) / ot.t, 0), 1e-6) AS o,
+              coalesce(nullif(coalesce(nb.k, 0) / g.t, 0), 1e-6) AS n
+       FROM g JOIN ot USING (model_version) LEFT JOIN ob ON ob.model_version = g.model_version AND ob.b = g.b
+         LEFT JOIN nb ON nb.model_version = g.model_version AND nb.month = g.month AND nb.b = g.b),
+psi AS (SELECT model_version, month, sum((o - n) * ln(o / n)) AS psi FROM sh GROUP BY 1, 2),
+k AS (SELECT model_version, month, label,
+        row_number() OVER (PARTITION BY model_version, month ORDER BY x DESC, score_id DESC) AS pos,
+        count(*) OVER (PARTITION BY model_version, month) AS n,
+        rank() OVER (PARTITION BY model_version, month ORDER BY x)
+          + (count(*) OVER (PARTITION BY model_version, month, x) - 1) / 2.0 AS mid
+      FROM new WHERE label IS NOT NULL AND x IS NOT NULL),
+m AS (SELECT model_version, month, count(*) AS labelled, avg(label) AS bad_rate, count(*) FILTER (WHERE label = 1) AS p,
+        sum(mid) FILTER (WHERE label = 1) AS ranks,
+        count(*) FILTER (WHERE label = 1 AND pos <= greatest(1, floor(CAST(0.02 AS DOUBLE) * n))) AS cap
+      FROM k GROUP BY 1, 2)
+SELECT nt.model_version, nt.month, nt.t AS scored, psi.psi, coalesce(labelled, 0) AS labelled, bad_rate,
+  CASE WHEN p > 0 AND p < labelled THEN (ranks - p * (p + 1) / 2.0) / (p * (labelled - p)) END AS auc,
+  CASE WHEN p > 0 THEN cap / p WHEN p = 0 THEN 0.0 END AS capture_rate_2pct
+FROM nt LEFT JOIN psi USING (model_version, month) LEFT JOIN m USING (model_version, month)
+"""

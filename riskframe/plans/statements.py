@@ -294,3 +294,41 @@ ctes AS (SELECT DISTINCT file_id, lower(unnest(regexp_extract_all(regexp_replace
 SELECT DISTINCT r.file_id, r.repo, r.path, r.line_no, lower(r.t) AS table_name FROM refs r
 WHERE NOT EXISTS (SELECT 1 FROM ctes WHERE ctes.file_id = r.file_id AND ctes.name = lower(r.t))
 """
+
+
+def recent_table_usage(spark: SparkSession, data_dir: str, since: str = "2024-01-01",
+                       endings: tuple[str, ...] = (".sql", ".py"), site: str = "https://code.example") -> DataFrame:
+    """Tables that recently changed code still uses, with a link to every line, before one is moved or dropped."""
+    files = read_table(spark, data_dir, "code_files", ["file_id", "repo", "path", "committed_at", "content"])
+    wanted = F.lit(False)
+    for ending in endings:
+        wanted |= F.col("path").endswith(ending)
+    files = files.filter(wanted & (F.col("committed_at") >= F.lit(since).cast("timestamp_ntz")))
+    link = F.concat(F.lit(site + "/"), "repo", F.lit("/blob/main/"), "path", F.lit("#L"), "line_no")
+    return (table_references(files).join(files.select("file_id", "committed_at"), "file_id")
+            .groupBy("table_name").agg(F.count_distinct("file_id").alias("files"), F.count_distinct("repo").alias("repos"),
+                                       F.max("committed_at").alias("last_committed_at"),
+                                       F.sort_array(F.collect_set(link)).alias("links")))
+
+
+RECENT_TABLE_USAGE_SQL = "WITH found AS (" + CODE_TABLE_REFERENCES_SQL + """)
+SELECT table_name, count(DISTINCT file_id) AS files, count(DISTINCT f.repo) AS repos, max(committed_at) AS last_committed_at,
+  list_sort(list(DISTINCT 'https://code.example/' || f.repo || '/blob/main/' || f.path || '#L' || line_no)) AS links
+FROM found JOIN code_files f USING (file_id)
+WHERE committed_at >= TIMESTAMP '2024-01-01' AND (ends_with(f.path, '.sql') OR ends_with(f.path, '.py'))
+GROUP BY 1
+"""
+
+
+def labelled_field_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form fields: each label with the text inside the rectangle it belongs to."""
+    texts = rectangle_texts(spark, data_dir).select(*PAGE_KEYS, F.col("seq").alias("rect_seq"), F.col("text").alias("value"))
+    return nearest_label_boxes(spark, data_dir).join(texts, [*PAGE_KEYS, "rect_seq"]).select(
+        *PAGE_KEYS, "label_seq", F.coalesce("label", F.lit("No Label Content")).alias("label"), "value")
+
+
+LABELLED_FIELD_TEXT_SQL = f"""
+SELECT doc_id, page, label_seq, coalesce(label, 'No Label Content') AS label, text AS value
+FROM ({NEAREST_LABEL_BOXES_SQL}) n JOIN (SELECT doc_id, page, seq AS rect_seq, text FROM ({RECTANGLE_TEXTS_SQL})) t
+  USING (doc_id, page, rect_seq)
+"""

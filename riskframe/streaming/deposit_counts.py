@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.plans.deposit_store import clean_deposits, upsert_latest
-from riskframe.sources.catalog_tables import overwrite_partitions, table_exists
+from riskframe.sources.catalog_tables import overwrite_partitions, table_exists, write_table
 
 
 def daily_channel_totals(deps: DataFrame) -> DataFrame:
@@ -26,17 +26,26 @@ def daily_channel_totals(deps: DataFrame) -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, store_table: str, result_table: str, buckets: int = 64) -> None:
-    """Merge one batch of deliveries and refresh the totals of the days it touched."""
+    """Merge one batch of deliveries and refresh the totals of the days it touched.
+
+    The days are written down before the merge: once it is done, the store no longer tells which
+    days the replaced versions had, and a batch replayed after a stop must refresh those too.
+    """
     spark = batch.sparkSession
+    pending = f"{result_table}_pending_days"
     keys = batch.select("txn_id").distinct()
     days = batch.select("post_date")
     if table_exists(spark, store_table):
         replaced = clean_deposits(spark, store_table).join(keys, "txn_id", "left_semi").select("post_date")
         days = days.unionByName(replaced)
+    if table_exists(spark, pending):
+        days = days.unionByName(spark.table(pending))
     days = [r[0] for r in days.distinct().collect()]
+    write_table(spark.createDataFrame([(d,) for d in days], "post_date date"), pending, "overwrite")
     upsert_latest(batch, store_table, buckets=buckets)
     touched = clean_deposits(spark, store_table).filter(F.col("post_date").isin(*days))
     overwrite_partitions(daily_channel_totals(touched), result_table, "post_date", values=days)
+    write_table(spark.table(store_table).select("post_date").limit(0), pending, "overwrite")
 
 
 def start_daily_channel_counts(spark: SparkSession, source_dir: str, schema: StructType, store_table: str,

@@ -260,3 +260,49 @@ def test_gains_shares_end_at_one(spark, odd_dir):
     for r in last.values():
         assert r["cum_total_pct"] == pytest.approx(1.0)
         assert r["cum_bad_pct"] in (None, pytest.approx(1.0))
+
+
+def test_calibration_is_the_best_rising_function(spark):
+    """Against the max-min formula of isotonic regression, on rows made up for the test."""
+    from riskframe.plans.modeling import isotonic_calibration
+    fitted = [("a", s / 10, y) for s, y in [(1, 0), (2, 1), (2, 0), (3, 0), (4, 1), (5, 0), (5, 1), (7, 1), (9, 1)]]
+    fitted += [("a", None, 1), ("a", float("nan"), 1), ("a", 0.95, None), ("c", None, 1)]
+    asked = [("a", 0.0), ("a", 0.1), ("a", 0.2), ("a", 0.3), ("a", 0.4), ("a", 0.5), ("a", 0.6), ("a", 1.0), ("a", None),
+             ("a", float("nan")), ("b", 0.5), ("c", 0.5)]
+    got = isotonic_calibration(spark.createDataFrame(fitted, "v string, s double, y int"),
+                               spark.createDataFrame(asked, "v string, s double"), "v", "s", "y").collect()
+    real = [(s, y) for v, s, y in fitted if v == "a" and s is not None and s < 0.95 and y is not None]
+    xs = sorted({s for s, _ in real})
+
+    def mean(a, b):
+        ys = [y for s, y in real if a <= s <= b]
+        return sum(ys) / len(ys)
+
+    best = [max(min(mean(a, b) for b in xs[i:]) for a in xs[:i + 1]) for i in range(len(xs))]
+    assert len(got) == len(asked)
+    for v, s, value in got:
+        if v == "a" and s is not None and s == s:
+            assert value == pytest.approx(np.interp(s, xs, best))
+        else:
+            assert value is None
+
+
+def test_replayed_batch_refreshes_days_of_replaced_versions(spark, monkeypatch):
+    """A stop between the two writes must not leave a moved deposit counted on both days (made-up deliveries)."""
+    import datetime as dt
+    from riskframe.sources.catalog_tables import scratch_database
+    from riskframe.streaming import deposit_counts
+
+    def delivery(day, hour):
+        return spark.createDataFrame([(1, dt.date(2024, 1, day), dt.datetime(2024, 1, 5, hour), "ATM", 5.0)],
+                                     "txn_id long, post_date date, loaded_at timestamp, channel string, deposit_amount double")
+
+    db = scratch_database(spark, "replay")
+    tables = f"{db}.store", f"{db}.totals"
+    deposit_counts.merge_batch(delivery(1, 1), *tables, buckets=2)
+    with monkeypatch.context() as m:
+        m.setattr(deposit_counts, "overwrite_partitions", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            deposit_counts.merge_batch(delivery(2, 2), *tables, buckets=2)
+    deposit_counts.merge_batch(delivery(2, 2), *tables, buckets=2)
+    assert [(r["post_date"].day, r["deposits"]) for r in spark.table(tables[1]).collect()] == [(2, 1)]
