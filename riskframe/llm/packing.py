@@ -8,7 +8,6 @@ at the end of the tasks is merged in a second, small pass.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ from riskframe.session import cut_lineage
 from riskframe.tables import read_table
 
 WIDTH = 4  # bytes of a token id
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
 
 
@@ -144,15 +143,16 @@ def _rows(sequences: Iterator[list], first: int) -> list[tuple]:
     for sequence_id, pieces in enumerate(sequences, first):
         offset = 0
         for doc_id, start, ids, doc_tokens in pieces:
-            rows.append((doc_id, start, len(ids) // WIDTH, zlib.crc32(ids), doc_tokens, sequence_id, offset))
+            rows.append((doc_id, start, len(ids) // WIDTH, ids, doc_tokens, sequence_id, offset))
             offset += len(ids) // WIDTH
     return rows
 
 
-def _batch(rows: list[tuple], ids: list[bytes | None], group: int) -> pa.RecordBatch:
-    columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(COLUMNS)
-    return pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary()), pa.array([group] * len(rows), pa.int32())],
-                                      [*COLUMNS, "ids", "part"])
+def _batch(rows: list[tuple], part: int | None = None) -> pa.RecordBatch:
+    """Rows of pieces; ``part`` is the task whose leftovers they are, null for those in their final place."""
+    columns = [pa.array(values, pa.binary() if name == "ids" else pa.int64())
+               for name, values in zip(COLUMNS, list(zip(*rows)) or [()] * len(COLUMNS))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array([part] * len(rows), pa.int32())], [*COLUMNS, "part"])
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, most_open: int = 16) -> DataFrame:
@@ -161,8 +161,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
     ``tokenizer`` names a file for the ``tokenizers`` library; relative paths are taken from the folder
     in TOKENIZER_DIR on each machine. Every document ends with ``end_id``, null and empty ones too, which
     are that one token. A piece has its place in the document (``start``, ``length``, of ``doc_tokens``),
-    the checksum of its ids and its place in a sequence. No sequence needs padding: all are ``capacity``
-    long, or a smaller power of two where leftovers were merged.
+    its token ids (``ids``, little-endian 32-bit values) and its place in a sequence: the ids of a
+    sequence's pieces, by ``offset``, are the sequence. None needs padding: all are ``capacity`` long,
+    or a smaller power of two where leftovers were merged.
     """
     def run(batches):
         words = word_tokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
@@ -174,24 +175,24 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
                 ids += end
                 full += packer.add(doc_id, 0, ids, len(ids) // WIDTH)
-            rows = _rows(full, number)
+            yield _batch(_rows(full, number))
             number += len(full)
-            yield _batch(rows, [None] * len(rows), part)
         left = [p for _, pieces in packer.open for p in pieces]
-        yield _batch([(d, s, len(i) // WIDTH, 0, n, 0, 0) for d, s, i, n in left], [p[2] for p in left], part)
+        yield _batch([(d, s, len(i) // WIDTH, i, n, 0, 0) for d, s, i, n in left], part)
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by([("part", "ascending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])
         pieces = zip(*(table.column(c).to_pylist() for c in ("doc_id", "start", "ids", "doc_tokens")))
         rows = _rows(merge_leftovers(pieces, capacity), 1 << 62 | pc.min(table["part"]).as_py() << 32)
-        return pa.Table.from_batches([_batch(rows, [None] * len(rows), 0).select(COLUMNS)])
+        return pa.Table.from_batches([_batch(rows).select(COLUMNS)])
 
-    packed = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, PIECES + ", ids binary, part int"))
-    merged = (packed.filter("ids IS NOT NULL").withColumn("_group", F.floor(F.col("part") / 8))
+    packed = cut_lineage(docs.select("doc_id", "text").mapInArrow(run, PIECES + ", part int"))
+    merged = (packed.filter("part IS NOT NULL").withColumn("_group", F.floor(F.col("part") / 8))
               .groupBy("_group").applyInArrow(merge, PIECES))
-    return packed.filter("ids IS NULL").select(COLUMNS).unionAll(merged)
+    return packed.filter("part IS NULL").select(COLUMNS).unionAll(merged)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2048 tokens."""
-    return pack(read_table(spark, data_dir, "documents", ["doc_id", "text"]), "word_bpe_49k.json")
+    """Places of all documents in sequences of 2048 tokens, with the checksum of each piece's ids."""
+    pieces = pack(read_table(spark, data_dir, "documents", ["doc_id", "text"]), "word_bpe_49k.json")
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -121,7 +121,7 @@ def test_packing_round_trip(docs, no_docs, texts):
         for r in sorted(pieces[i], key=lambda r: r["start"]):
             assert (r["start"], r["doc_tokens"]) == (at, len(ids))
             at += r["length"]
-            assert r["ids_crc32"] == zlib.crc32(ids[r["start"]:at].tobytes())
+            assert bytes(r["ids"]) == ids[r["start"]:at].tobytes()
         assert at == len(ids)
     for members in sequences.values():
         at = 0
@@ -132,6 +132,13 @@ def test_packing_round_trip(docs, no_docs, texts):
     assert packing.pack(no_docs, "word_bpe_49k.json").count() == 0
 
 
+def test_packed_documents_have_checksums_of_their_ids(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = packing.pack(spark.read.parquet(str(tmp_path / "documents.parquet")), "word_bpe_49k.json").collect()
+    got = packing.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["start"], r["ids_crc32"]) for r in got) == sorted((r["doc_id"], r["start"], zlib.crc32(r["ids"])) for r in pieces)
+
+
 def test_word_tokenizer_equals_plain_one():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = packing.WordTokenizer(path)
