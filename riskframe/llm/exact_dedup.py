@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.tables import read_table
@@ -90,6 +90,10 @@ def _index_partition(batches):
                                          ["digest", "part", "keep_id", "group_size"])
 
 
+def _text_sha256() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
 def find_copies(docs: DataFrame, parts: int = 64) -> DataFrame:
     """For every document, the one to keep among those with the same text, and how many there are.
 
@@ -98,7 +102,7 @@ def find_copies(docs: DataFrame, parts: int = 64) -> DataFrame:
     each row. Copies are first counted within ``parts`` random parts of each group, so that a text
     that fills a large share of the table is a few rows to the index and many tasks to the join.
     """
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"),
+    digests = docs.select("doc_id", _text_sha256().alias("text_sha256"),
                           F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"))
     digests = digests.withColumn("digest", F.unhex("text_sha256"))
     counted = digests.groupBy("digest", "part").agg(F.max("doc_id").alias("newest"), F.count("*").alias("rows"))
@@ -108,11 +112,12 @@ def find_copies(docs: DataFrame, parts: int = 64) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns kept; of rows that repeat an id, one stays."""
-    ids = find_copies(docs).filter(F.col("doc_id") == F.col("keep_id")).select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return (docs.join(ids, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(first))
-            .filter("_copy = 1").drop("_copy"))
+    """One row of each text, all columns kept; different texts stay even where they share an id."""
+    kept = (find_copies(docs).filter(F.col("doc_id") == F.col("keep_id"))
+            .select("doc_id", F.col("text_sha256").alias("_digest")).distinct())
+    first = Window.partitionBy("doc_id", "_digest").orderBy("text")
+    return (docs.withColumn("_digest", _text_sha256()).join(kept, ["doc_id", "_digest"], "left_semi")
+            .withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").select(docs.columns))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def test_exact_copies(docs, no_docs, texts):
     assert exact_dedup.find_copies(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_both_stay(spark):
+    rows = [(5, "A"), (5, "B"), (7, "A"), (8, "C"), (8, "C"), (9, None), (9, ""), (9, "D")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(5, "B"), (7, "A"), (8, "C"), (9, ""), (9, "D")]
+
+
 def test_cuckoo_index_grows_and_deletes():
     index, keys = exact_dedup.CuckooIndex(buckets=2), [hashlib.sha256(bytes([i, j])).digest() for i in range(20) for j in range(100)]
     for n, key in enumerate(keys):
