@@ -20,6 +20,22 @@ from riskframe.tables import read_table
 #: Labels of phrases that count wherever their words stand in a row.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+_BSD_START = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+              "following conditions are met [1] redistributions of source code must retain the above copyright notice this list of "
+              "conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice "
+              "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+              "distribution ")
+_BSD_ADVERTISING = ("[3] all advertising materials mentioning features or use of this software must display the following "
+                    "acknowledgement this product includes software developed by {20} ")
+_BSD_NAMES = ("[3] [4] neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived "
+              "from this software without specific prior written permission ")
+_BSD_END = ("this software is provided by {12} as is and any express or implied warranties including but not limited to the implied "
+            "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for "
+            "any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of "
+            "substitute goods or services loss of use data or profits or business interruption however caused and on any theory of "
+            "liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the "
+            "use of this software even if advised of the possibility of such damage")
+
 #: Notices by label. They are the usual wording of licenses and of the lines that refer to them.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license [version] 2.0"),
@@ -30,10 +46,23 @@ TEMPLATES = (
     ("cc-by-sa-4.0", "licensed under [a] [the] [creative commons] cc by sa 4.0"),
     ("mit", "released under the [terms of the] mit license"),
     ("mit", "copyright {12} permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files the software to deal in the software without restriction"),
-    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-            "following conditions are met"),
+            "associated documentation files the software to deal in the software without restriction including "
+            "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+            "and to permit persons to whom the software is furnished to do so subject to the following conditions the above copyright "
+            "notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions "
+            "of the software the software is provided as is without warranty of any kind express or implied including but not limited "
+            "to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {12} be "
+            "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+            "or in connection with the software or the use or other dealings in the software"),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies the software is provided as is "
+            "and {12} disclaims all warranties with regard to this software including all implied warranties of merchantability and "
+            "fitness in no event shall {12} be liable for any special direct indirect or consequential damages or any damages "
+            "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious "
+            "action arising out of or in connection with the use or performance of this software"),
+    ("bsd", _BSD_START + _BSD_END),
+    ("bsd", _BSD_START + _BSD_NAMES + _BSD_END),
+    ("bsd", _BSD_START + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2.0"),
 )
 
@@ -55,7 +84,8 @@ class TokenAutomaton:
             elif token[0] == "{":
                 first = at
                 for _ in range(int(token[1:-1])):
-                    self.any[-1] = self._add()
+                    last = len(self.any) - 1
+                    self.any[last] = self._add()
                 for s in range(first, len(self.words) - 1):
                     self.skips[s].append(len(self.words) - 1)
             else:

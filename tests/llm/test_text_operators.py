@@ -170,11 +170,51 @@ def test_mixing_reaches_targets(docs, no_docs, texts):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+MIT = """Copyright 2020 A. Person. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
+OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR
+DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+BSD = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution. {BSD_NAMES} THIS SOFTWARE IS PROVIDED BY THE
+COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_license_texts_must_be_whole_and_unaltered(spark):
+    advertising = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                   "This product includes software developed by the organization. 4. Neither")
+    whole = [(MIT, "mit"), (ISC, "isc"), (BSD, "bsd"), (BSD.replace(BSD_NAMES, ""), "bsd"), (BSD.replace("3. Neither", advertising), "bsd")]
+    # altered here: other conditions, a missing end, and more words than a holder's name may have
+    altered = [MIT.replace("conditions: The", "conditions: No military use. The"), MIT[:-9], MIT.replace("A. Person", "A. Person " * 9),
+               ISC.replace("in all copies", "in all free copies"), BSD.replace("2. Redis", "2. Commercial use is forbidden. Redis"),
+               BSD.replace("ARE DISCLAIMED", "ARE GIVEN")]
+    texts = [*whole, *((t, "") for t in altered)]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")))
+    assert [got[i]["labels"] for i in range(len(texts))] == [label for _, label in texts]
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT\nLicense. MIT license"), (2, "Licensed under the Apache License, Version 2.0."),
             (3, "licensed under the Apache dual License version 2.0"), (4, None), (5, "mit. LICENSE cc by"),
-            (6, "Copyright 2020 A. Person. Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                "and associated documentation files (the \"Software\"), to deal in the Software without restriction")]
+            (6, MIT)]
     got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [(got[i]["base_labels"], got[i]["labels"], got[i]["n_base"], got[i]["first_word"], got[i]["last_word"]) for i in range(1, 7)] == [
         ("mit", "mit", 2, 3, 5), ("apache", "apache,apache-2.0", 1, 3, 3), ("", "", 0, None, None), ("", "", 0, None, None),
