@@ -120,7 +120,6 @@ def _search(k: int, beam: int):
                 for a in range(0, len(every), 512):
                     queries = every[a:a + 512]
                     found, _ = beam_search(vectors, graph, np.pad(queries, ((0, 0), (0, 1))).astype(np.float32), beam)
-                    found = found[:, :2 * k + 2]
                     scores = np.einsum("bkd,bd->bk", exact[found], queries.astype(np.float64))
                     out = []
                     for query_id, nodes, score in zip(row.query_ids[a:a + 512].tolist(), found.tolist(), scores.tolist()):

@@ -272,6 +272,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.filter("vec_id > 899"), table, k=3).count() == 0
 
 
+def test_neighbours_within_tight_groups(spark):
+    rng = np.random.default_rng(1)
+    points = (rng.normal(size=(5, 1, 64)) + 0.0005 * rng.normal(size=(5, 100, 64))).reshape(-1, 64)
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<float>")
+    got = neighbours.nearest(table, table.filter("vec_id % 10 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = points @ points.T - 9 * np.eye(500)
+    assert np.mean([len(got[q] & set(np.argsort(-scores[q])[:20])) / 20 for q in range(0, 500, 10)]) >= 0.95
+
+
 def test_toxicity_on_held_out_documents(spark, no_docs):
     rng = np.random.default_rng(2)
     words = ["".join(rng.choice(list("abcdefg"), 4)) for _ in range(200)]
