@@ -62,9 +62,10 @@ def _distinct_slots(bits: int):
 def _ftrl(bits: int, alpha: float, beta: float, l1: float, l2: float, epochs: int, least: int):
     """A task that fits the model on all rows it gets and returns its non-zero weights; slot -1 is the intercept."""
     def run(frames):
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
+        frames = [f for f in frames if len(f)]
+        if not frames:
             return
+        rows = pd.concat(frames, ignore_index=True)
         rows = rows.sort_values("doc_id", kind="stable")
         size = 1 << bits
         z, n = np.zeros(size + 1), np.zeros(size + 1)
