@@ -6,7 +6,7 @@ Null texts count as empty. Texts are never cut; batches are only sliced between
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -109,6 +109,51 @@ def word_hash(word: str) -> np.uint64:
     return words(pa.array([word]), b"").hashes[0]
 
 
+def among(values: Iterable[int]) -> np.ndarray:
+    """A table that is true for these byte values."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+def fold(data: np.ndarray) -> np.ndarray:
+    """The same bytes with A-Z in lower case."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    return table[data]
+
+
+def spans(inside: np.ndarray, at: np.ndarray, cut: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes that are ``inside``; runs end with their text, and before a byte marked ``cut``."""
+    held = np.zeros(len(inside) + 2, bool)
+    held[1:-1] = inside
+    first = np.zeros(len(inside) + 1, bool)
+    first[at] = True
+    if cut is not None:
+        first[:-1] |= cut
+    return np.flatnonzero(inside & (~held[:-2] | first[:-1])), np.flatnonzero(inside & (~held[2:] | first[1:])) + 1
+
+
+def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """pool[start:start + size] for each start and size, end to end."""
+    shift = starts - (np.cumsum(sizes) - sizes)
+    return pool[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
+
+
+def strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The UTF-8 texts data[start:start + size]."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(gather(data, starts, sizes))]).cast(pa.string())
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash data[start:end] for each pair, as ``words`` hashes a word."""
+    power, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash data[i:i + width] for each i that has as many bytes."""
     n = len(data)
