@@ -7,6 +7,7 @@ at the end of the tasks is merged in a second, small pass.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from riskframe.llm import bytewords
 from riskframe.session import cut_lineage
@@ -28,55 +29,114 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 COLUMNS = [c.split()[0] for c in PIECES.split(", ")]
 
 
+#: ASCII signs, but for the apostrophe, which may begin a contraction.
+_SIGNS = bytewords.among(b for b in range(33, 127) if not chr(b).isalnum() and b != 39)
+_WHITE = bytewords.among(bytewords.WHITE_SPACE)
+_LETTER = bytewords.among(range(97, 123))
+_SECOND = bytewords.among(b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7))
+
+
+def word_pieces(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of runs without white space, cut before signs that follow a small Latin-1 letter."""
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & _SECOND[data[1:]]
+    cut = _SIGNS[data]
+    cut[1:] &= letter[:-1]
+    return bytewords.spans(~_WHITE[data], at, cut)
+
+
 class WordTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit values, through a cache of words.
+    """Token ids of whole texts through a cache of their words, in arrays.
 
-    It suits tokenizers that fold case, drop white space and never join what it separates: the ids of
-    a text are then those of its words, one after the other. ``word_end`` ends the tokens that end a word.
+    Tokenizers that fold case, drop white space and never join what it separates give a text the ids of
+    its words, one after the other. For all others, whole texts are encoded. Words are known by 64-bit
+    hashes. A full cache keeps the half that was used most.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000, word_end: str = "</w>"):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._most, self._words, self._cores = most_words, {}, {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _encode_cores(self, cores: list[str]) -> None:
-        """Encode many words in one text where each proves to be one word to the tokenizer too."""
-        groups = [cores[k:k + 500] for k in range(0, len(cores), 500)]
-        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
-            cuts = np.flatnonzero(self._ends[np.frombuffer(ids, "<u4")]) + 1
-            if len(cuts) == len(group) and all(map(str.isalpha, group)):
-                cuts = [0, *(cuts * WIDTH).tolist()]
-                self._cores.update(zip(group, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+    def __init__(self, path: str, most_words: int = 1_000_000):
+        self._tokenizer, self._most = Tokenizer.from_file(path), most_words
+        self._keys, self._uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes of known words
+        self._from, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each one's ids are
+        self._pool = np.zeros(0, "<u4")
+        config = json.loads(self._tokenizer.to_str())
+        suffix, splits = config["model"].get("end_of_word_suffix"), self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [t.content.lower().encode() for t in added]
+        self.by_word = bool(
+            suffix and splits and [p for p, _ in splits.pre_tokenize_str("a b. c, d")] == ["a", "b", ".", "c", ",", "d"]
+            and '"Lowercase"' in json.dumps(config["normalizer"]) and not any(t.lstrip or t.rstrip or t.single_word for t in added))
+        if self.by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self._plain = Tokenizer.from_file(path)  # for words of small letters, which need no normalizing
+            self._plain.normalizer = normalizers.Sequence([])
+
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        found = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has."""
+        simple = np.array([w.isalpha() and w.islower() and max(w) < "\u0100" for w in words], bool)
+        sizes, parts, order = np.zeros(len(words), np.int64), [], []
+        groups = [g for g in np.split(np.flatnonzero(simple), range(500, int(simple.sum()), 500)) if len(g)]
+        rest = [np.flatnonzero(~simple)]
+        # a text of as many word ends as words has one for each of them
+        for group, ids in zip(groups, self._encode([" ".join([words[k] for k in g]) for g in groups], self._plain)):
+            cuts = np.flatnonzero(self._ends[ids]) + 1
+            if len(cuts) == len(group):
+                sizes[group] = np.diff(cuts, prepend=0)
+                parts.append(ids)
+                order.append(group)
             else:
-                self._cores.update(zip(group, self._encode(group)))
-
-    def _learn(self, words: set[str]) -> None:
-        """Cache new words; letters and the punctuation behind them are looked up apart."""
-        parts = []
-        for word in words:
-            core = word.rstrip(".,;:!?")
-            if not core.lower()[-1:].isalnum():  # else its last sign and the punctuation may be one word
-                core = word
-            parts.append((word, core.lower() if core.isascii() else core, word[len(core):]))
-        new = {p for _, core, tail in parts for p in (core, tail)}.difference(self._cores)
-        self._encode_cores([w for w in new if w.isalpha()])
-        rest = [w for w in new if not w.isalpha()]
-        self._cores.update(zip(rest, self._encode(rest)))
-        self._words.update((word, self._cores[core] + self._cores[tail]) for word, core, tail in parts)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self._words) > self._most:
-            self._words, self._cores = {}, {}
-        self._learn(set().union(*split).difference(self._words))
-        ids = self._words.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+                rest.append(group)
+        rest = np.concatenate(rest)
+        single = self._encode([words[k] for k in rest])
+        sizes[rest] = [len(i) for i in single]
+        order = np.concatenate([*order, rest])
+        return bytewords.gather(np.concatenate([*parts, *single, np.zeros(0, "<u4")]),
+                         (np.cumsum(sizes[order]) - sizes[order])[np.argsort(order)], sizes), sizes
+
+    def _add(self, keys: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self._learn(words)
+        at = np.searchsorted(self._keys, keys)
+        self._from = np.insert(self._from, at, len(self._pool) + np.cumsum(sizes) - sizes)
+        self._size, self._uses = np.insert(self._size, at, sizes), np.insert(self._uses, at, 0)
+        self._keys = np.insert(self._keys, at, keys)
+        self._pool = np.concatenate([self._pool, ids])
+
+    def _make_room(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:self._most // 2])
+        self._pool = bytewords.gather(self._pool, self._from[kept], self._size[kept])
+        self._keys, self._size, self._uses = self._keys[kept], self._size[kept], self._uses[kept] // 2
+        self._from = np.cumsum(self._size) - self._size
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit values; null texts have none."""
+        data, at = bytewords.utf8(texts)
+        raw = data.tobytes()
+        small = raw.lower()  # of ASCII letters only
+        if not self.by_word or any(t in small for t in self._added):
+            return [i.tobytes() for i in self._encode(pc.fill_null(texts, "").to_pylist())]
+        if len(self._keys) > self._most:
+            self._make_room()
+        if b"\xCC" in raw or b"\xCD" in raw:  # combining marks: some form one character with a small letter only
+            small = raw
+        data = np.frombuffer(small, np.uint8)
+        starts, ends = word_pieces(data, at)
+        keys, which = np.unique(bytewords.run_hashes(data, starts, ends), return_inverse=True)
+        new = ~np.isin(keys, self._keys, assume_unique=True)
+        example = np.zeros(len(keys), np.int64)
+        example[which] = np.arange(len(which))
+        some = example[new]
+        self._add(keys[new], [small[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())])
+        place = np.searchsorted(self._keys, keys)
+        self._uses[place] += 1
+        size = self._size[place][which]
+        ids = bytewords.gather(self._pool, self._from[place][which], size).tobytes()
+        cuts = (WIDTH * np.concatenate([[0], np.cumsum(size)])[np.searchsorted(starts, at)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -172,7 +232,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
         end, number = end_id.to_bytes(WIDTH, "little"), part << 32
         for batch in bytewords.slices(batches):
             full = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
                 ids += end
                 full += packer.add(doc_id, 0, ids, len(ids) // WIDTH)
             yield _batch(_rows(full, number))

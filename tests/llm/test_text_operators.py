@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,13 +146,17 @@ def test_packed_documents_have_checksums_of_their_ids(spark, docs, tmp_path):
     assert sorted((r["doc_id"], r["start"], r["ids_crc32"]) for r in got) == sorted((r["doc_id"], r["start"], zlib.crc32(r["ids"])) for r in pieces)
 
 
-def test_word_tokenizer_equals_plain_one():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    words = packing.WordTokenizer(path)
-    # made up to hit case folding, combining marks, contractions and runs of punctuation
-    odd = ["It's  J̌a Ünï-x. ΑΣ. İst., !!, a,. 12.5 ²x. it's. x'.", "don't, İ. \x1ca b, ǅ. \tfoo ...", "", None, "A a A. a! <|endoftext|>."]
-    got = [np.frombuffer(i, "<u4").tolist() for i in words.encode(odd)]
-    assert got == [e.ids for e in words._tokenizer.encode_batch([t or "" for t in odd], add_special_tokens=False)]
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_tokenizer_equals_plain_one(texts, file):
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], file), most_words=300)
+    assert words.by_word == (file == "word_bpe_49k.json")
+    # made up to hit case folding, combining marks, contractions, runs of punctuation and added tokens
+    odd = [["It's  J̌a Ünï-x. ΑΣ. İst., !!, a,. 12.5 ²x. it's. x'.", "don't, İ. \x1ca b, ǅ. \tfoo ...", "", None],
+           ["x. .. , .a ²., µ. \x1c. a.\n. b \x85, c\xa0. d", "ß. ÿ, Ab's, c é× é×. ('tis 'tis a.'s x…. a´. ñ'. ñ.'re", "A a A. a!"],
+           ["A <|endoftext|>. <|ENDOFTEXT|>.", "a. b"], [], [None], *([t] for t in texts.values()), list(texts.values())]
+    for some in odd:
+        got = [np.frombuffer(i, "<u4").tolist() for i in words.encode(pa.array(some, pa.string()))]
+        assert got == [e.ids for e in words._tokenizer.encode_batch([t or "" for t in some], add_special_tokens=False)]
 
 
 def test_mixing_reaches_targets(docs, no_docs, texts):
@@ -299,3 +304,5 @@ def test_toxicity_on_held_out_documents(spark, no_docs):
     assert got[1000]["score"] == got[1001]["score"] < 0.5
     empty = toxicity.fit(no_docs, table.select("doc_id", "toxic"))
     assert set(r["score"] for r in toxicity.score(table, empty).collect()) == {0.5}
+    unlabelled = toxicity.fit(table, table.filter("toxic > 1").select("doc_id", "toxic"))
+    assert set(r["score"] for r in toxicity.score(table, unlabelled).collect()) == {0.5}
