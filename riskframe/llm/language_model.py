@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import bytewords
 from riskframe.llm.keyfilter import key_filter, may_hold
-from riskframe.session import cut_lineage
+from riskframe.session import new_scratch_dir
 from riskframe.tables import read_table
 
 _WORD = ~bytewords.among(bytewords.WHITE_SPACE)
@@ -103,7 +103,7 @@ def _walk(total: int, distinct: int):
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, least: int = 2, discount: float = 0.75, block_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, least: int = 4, discount: float = 0.75, block_bytes: int = 32 << 20) -> DataFrame:
     """The log10 probability of every whole text, by a model of the documents where ``training`` holds.
 
     Tokens are the words between ASCII white space, A-Z folded, and one end. The base model gives a token
@@ -112,23 +112,26 @@ def score_texts(docs: DataFrame, training: Column, least: int = 2, discount: flo
     the base model. Returns ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` (N),
     ``base_score`` and ``score``. Null and empty texts are one end. Tokens and pairs go by 64-bit hashes.
     """
+    spark = docs.sparkSession
     texts = docs.select("doc_id", "text", training.alias("_training"))
     counted = (texts.filter("_training").select("text").mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     is_arc = F.col("key").bitwiseAND(1) == 1
-    counts = cut_lineage(counted.filter(~is_arc | (F.col("n") >= least)))
+    path = new_scratch_dir(spark, "language-model")  # a table takes less room than a checkpoint
+    counted.filter(~is_arc | (F.col("n") >= least)).write.parquet(path)
+    counts = spark.read.parquet(path)
     states = counts.filter(~is_arc & (F.col("key") != F.lit(int(START))))
     total, distinct = states.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(counts.filter(is_arc)))
+    shared = spark.sparkContext.broadcast(key_filter(counts.filter(is_arc)))
 
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
     dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")).repartition(blocks, "block")
-    wanted = dealt.groupBy("block").applyInArrow(_wanted(shared), "block int, key long, state long")
-    wanted = wanted.join(counts, "key")
-    arcs = wanted.filter(is_arc).groupBy("state", "key").agg(F.max("n").alias("n"))
-    kept = arcs.groupBy("state").agg(F.sum(F.col("n") - discount).alias("kept")).withColumnRenamed("state", "_state")
-    own = counts.filter(~is_arc).select(F.col("key").alias("_state"), F.col("n").alias("_times")).join(kept, "_state", "left")
-    weight = F.when(is_arc, (F.col("n") - discount) / F.col("_times")).otherwise(1 - F.coalesce("kept", F.lit(0.0)) / F.col("_times"))
+    wanted = dealt.groupBy("block").applyInArrow(_wanted(shared), "block int, key long, state long").join(counts, "key")
+    # asking for the block here too keeps both uses of the wanted rows alike, so that Spark makes and shuffles them once
+    once = wanted.groupBy("state", "key").agg(F.max("n").alias("n"), F.min("block").alias("block")).filter("block >= 0")
+    kept = once.groupBy(F.col("state").alias("_state")).agg(F.sum(F.when(is_arc, F.col("n") - discount).otherwise(0)).alias("kept"))
+    own = counts.filter(~is_arc).select(F.col("key").alias("_state"), F.col("n").alias("_times")).join(kept, "_state")
+    weight = F.when(is_arc, (F.col("n") - discount) / F.col("_times")).otherwise(1 - F.col("kept") / F.col("_times"))
     model = wanted.join(own, wanted["state"] == own["_state"]).select("block", "key", "n", weight.alias("weight"))
     scored = dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
         _walk(total, distinct), "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -105,7 +105,7 @@ def _near_words(points: np.ndarray, queries: np.ndarray, leaf_rows: int = 128) -
         own = leaves[leaf]
         for a in range(0, len(rows), max(1, (1 << 21) // len(own))):
             some = rows[a:a + max(1, (1 << 21) // len(own))]
-            q, p = np.nonzero(np.bitwise_count(asked_marks[some][:, None] ^ marks[own]) <= REACH)
+            q, p = divmod(np.flatnonzero(np.bitwise_count(asked_marks[some][:, None] ^ marks[own]) <= REACH), len(own))
             for b in range(0, len(q), 1 << 16):
                 pair = np.stack([some[q[b:b + (1 << 16)]], own[p[b:b + (1 << 16)]]])
                 found.append(pair[:, _one_edit(queries[pair[0]], points[pair[1]])])

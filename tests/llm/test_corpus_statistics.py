@@ -110,7 +110,7 @@ def test_language_model(spark, docs, rows, block_bytes):
     kept = Counter()
     for (h, _), c in two.items():
         kept[h] += (c - discount) if c >= least else 0
-    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["doc_id"] % 3 != 0, block_bytes=block_bytes).collect()}
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, docs["doc_id"] % 3 != 0, least, block_bytes=block_bytes).collect()}
     assert len(got) == len(rows)
     for i, t in texts.items():
         base = [(one[w] + 0.5) / (total + 0.5 * (len(one) + 1)) for w in t]
