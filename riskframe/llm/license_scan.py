@@ -41,6 +41,8 @@ TEMPLATES = (
     ("apache-2.0", "licensed under the apache license [version] 2.0"),
     ("gpl-2.0", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2"),
     ("gpl-3.0", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3"),
+    ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation [either] version 2"),
+    ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation [either] version 3"),
     ("cc-by-4.0", "licensed under [a] [the] [creative commons] cc by 4.0"),
     ("cc-by-nc-4.0", "licensed under [a] [the] [creative commons] cc by nc 4.0"),
     ("cc-by-sa-4.0", "licensed under [a] [the] [creative commons] cc by sa 4.0"),
@@ -89,7 +91,10 @@ class TokenAutomaton:
                 for s in range(first, len(self.words) - 1):
                     self.skips[s].append(len(self.words) - 1)
             else:
-                self.words[at][int(bytewords.word_hash(token))] = self._add()
+                self.last = bytewords.word_hash(token)  # templates end with a word of their own
+                self.words[at][int(self.last)] = self._add()
+
+        self.longest = len(self.words) - 1
 
     def _add(self) -> int:
         self.words.append({})
@@ -120,9 +125,12 @@ class TokenAutomaton:
         return out
 
     def match(self, hashes: np.ndarray) -> int:
-        """Number of words of the shortest match at the beginning of ``hashes``; 0 if there is none."""
+        """Number of words of the shortest match at the beginning of ``hashes``; 0 if there is none.
+
+        Every word moves all states on, so no match is longer than the template, and no more words are read.
+        """
         states = self._closed({0})
-        for n, word in enumerate(hashes.tolist(), 1):
+        for n, word in enumerate(hashes[:self.longest].tolist(), 1):
             states = self._step(states, word)
             if len(self.words) - 1 in states:
                 return n
@@ -170,8 +178,11 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                 for d in doc[at].tolist():
                     base[d].add(label)
             for automaton, label, openings in starts:
+                ends = np.append(np.flatnonzero(found.hashes == automaton.last), 2 * len(doc) + automaton.longest)
                 for opening in openings:
-                    for at in _places(found.hashes, doc, opening).tolist():
+                    at = _places(found.hashes, doc, opening)
+                    near = ends[np.searchsorted(ends, at, side="right")] - at < automaton.longest  # else no match can end
+                    for at in at[near].tolist():
                         size = automaton.match(found.hashes[at:found.bounds[doc[at] + 1]])
                         if size:
                             own[doc[at]].add(label)
