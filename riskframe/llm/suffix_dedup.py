@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import bytewords
 from riskframe.llm.joins import join_spread
+from riskframe.operators.ranking import global_order
 from riskframe.session import cut_lineage
 from riskframe.tables import read_table
 
@@ -171,9 +172,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier means in a document of smaller ``doc_id``, or further up in the same one. Strings are judged
     on the input. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the
     remaining UTF-8 bytes. Null texts are empty; shorter texts than ``length`` stay whole. Of equal
-    texts only the first is searched, as the others can't hold anything new.
+    texts only the first is searched, as the others can't hold anything new. Rows equal in id and text
+    count once; different texts of one id follow each other by their digest.
     """
     texts = docs.select("doc_id", "text")
+    if texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _remove_repeats(texts, length)
+    numbered = cut_lineage(global_order(texts.distinct(), [F.col("doc_id").asc(), F.sha2("text", 256).asc()], position="_row"))
+    found = _remove_repeats(numbered.select(F.col("_row").alias("doc_id"), "text"), length)
+    ids = numbered.select("_row", F.col("doc_id").alias("_id"))
+    return found.join(ids, found["doc_id"] == ids["_row"]).select(F.col("_id").alias("doc_id"), *found.columns[1:])
+
+
+def _remove_repeats(texts: DataFrame, length: int) -> DataFrame:
     digests = texts.filter(F.octet_length("text") >= length).select("doc_id", F.xxhash64("doc_id").alias("_h"), F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     copies = cut_lineage(join_spread(digests, firsts, ["digest"], "_h").filter("doc_id > first_id").select("doc_id").distinct())

@@ -114,6 +114,13 @@ def test_repeated_passages(docs, no_docs, texts):
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_rows_keep_one_text(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, "x" * 150), (2, "y" * 20), (2, None), (3, text + "!")]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in got) == [(1, text), (2, ""), (2, "x"), (2, "y" * 20), (3, "!")]
+
+
 def test_packing_round_trip(docs, no_docs, texts):
     from tokenizers import Tokenizer
 
@@ -216,6 +223,14 @@ def test_license_texts_must_be_whole_and_unaltered(spark):
     assert [got[i]["labels"] for i in range(len(texts))] == [label for _, label in texts]
 
 
+def test_license_scan_of_a_very_long_text(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+              "License as published by the Free Software Foundation, either version 3 of the License, or any later version.")
+    text = "copyright " * 300_000 + notice + " copyright" * 200_000
+    r = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (r["labels"], r["n_base"], r["n_words"]) == ("gpl,gpl-3.0", 1, 500_000 + len(notice.replace("/", " ").split()))
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT\nLicense. MIT license"), (2, "Licensed under the Apache License, Version 2.0."),
             (3, "licensed under the Apache dual License version 2.0"), (4, None), (5, "mit. LICENSE cc by"),
