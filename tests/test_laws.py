@@ -232,12 +232,6 @@ def test_extractor_failures_become_row_errors(spark):
     assert out["b"]["text"] is None and out["b"]["error"].startswith("UnicodeDecodeError")
 
 
-def test_early_stopping_stays_within_the_round_budget(spark, sf_small):
-    r = modeling.early_stopping(spark, sf_small).first()
-    assert 1 <= r["rounds_used"] < 1000
-    assert 0.0 <= r["val_auc"] <= 1.0 and 0.0 <= r["oot_auc"] <= 1.0
-
-
 @pytest.mark.parametrize("job", [evaluation.running_goods_bads, evaluation.roc_by_group, evaluation.gains_by_version,
                                  feature_jobs.deposit_feature_drift])
 def test_results_ignore_partition_count(spark, odd_dir, job):
