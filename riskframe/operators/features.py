@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.metrics import interpolated_quantiles
+from riskframe.tables import plain_number
 
 
 
@@ -182,9 +183,13 @@ def one_hot(col: str, categories: Sequence, prefix: str | None = None,
     return out
 
 
-def mask_unless(df: DataFrame, cols: Sequence[str], control: str, keep_values: Sequence) -> DataFrame:
-    """Null ``cols`` unless the control column holds one of ``keep_values`` (null control masks)."""
-    keep = F.coalesce(F.col(control).isin(*keep_values), F.lit(False))
+def mask_unless(df: DataFrame, cols: Sequence[str], control: str, keep_values: Sequence, as_numbers: bool = False) -> DataFrame:
+    """Null ``cols`` unless the control column holds one of ``keep_values`` (null control masks).
+
+    As numbers, 1, ``1`` and `` 1.0 `` are alike, and text that is no number masks.
+    """
+    value = plain_number(F.col(control).cast("string")) if as_numbers else F.col(control)
+    keep = F.coalesce(value.isin(*[float(v) if as_numbers else v for v in keep_values]), F.lit(False))
     return df.withColumns({c: F.when(keep, F.col(c)) for c in cols})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,3 +192,15 @@ def non_numeric_cells(df: DataFrame, cols: Sequence[str], samples: int = 5) -> D
             .select("column_name", F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
                     F.coalesce("distinct_bad", F.lit(0)).cast("long").alias("distinct_bad"),
                     F.coalesce("samples", F.array().cast("array<string>")).alias("samples")))
+
+
+def align_to_layout(df: DataFrame, columns: Sequence[str], merges: Mapping[str, Sequence[str]] | None = None,
+                    fills: Mapping[str, object] | None = None) -> DataFrame:
+    """Bring a table into another one's columns, in that order; columns not asked for are dropped.
+
+    ``merges`` maps a column to the ones that it takes its value from, the first that isn't null; nested
+    fields (``rect.x0``) flatten this way. ``fills`` replaces what is null after that.
+    """
+    merges, fills = merges or {}, fills or {}
+    found = {c: F.coalesce(*[F.col(s) for s in merges.get(c, [c])]) for c in columns}
+    return df.select(*[(F.coalesce(v, F.lit(fills[c])) if c in fills else v).alias(c) for c, v in found.items()])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import metrics as M
 from riskframe.operators.ranking import global_order, time_folds, top_rows
+from riskframe.sources.catalog_tables import scratch_database, write_table
 from riskframe.tables import nan_to_null, not_nan, read_table
 
 SCORE_COLUMNS = ["score_id", "txn_id", "model_version", "sample", "scored_at", "prob_score",
@@ -195,6 +196,33 @@ FROM s GROUP BY model_version
 """
 
 
+def earned_cutoffs(scored: DataFrame, share: float = 0.02) -> DataFrame:
+    """Each model version's ``cutoff_score``: the lowest score in its top share of labelled rows."""
+    return M.top_slice_metrics(scored, ["model_version"], "label", "prob_score", "amount_base",
+                               M.score_order("prob_score", "score_id"), share).select("model_version", F.col("score_threshold").alias("cutoff_score"))
+
+
+def deposit_hold_decisions(spark: SparkSession, data_dir: str, cutoff_table: str | None = None) -> DataFrame:
+    """Which production deposits to hold, by the cutoff that each version earned out of time.
+
+    The cutoffs are kept in ``cutoff_table``, so that later deposits are decided alike. Deposits without a
+    real score, or of a version without a cutoff, have no decision.
+    """
+    table = cutoff_table or f"{scratch_database(spark, 'decisions')}.cutoffs"
+    write_table(earned_cutoffs(scored_rows(spark, data_dir)), table)
+    new = read_table(spark, data_dir, "score_log", ["score_id", "txn_id", "model_version", "sample", "prob_score"]).filter("sample = 'prod'")
+    decided = new.join(spark.table(table), "model_version", "left")
+    return decided.select("score_id", "txn_id", "model_version", "cutoff_score", (nan_to_null("prob_score") >= F.col("cutoff_score")).alias("hold"))
+
+
+DEPOSIT_HOLD_DECISIONS_SQL = f"""
+WITH t AS ({TOP_SLICE_REPORT_SQL})
+SELECT score_id, txn_id, l.model_version, t.score_threshold AS cutoff_score,
+  CASE WHEN NOT isnan(prob_score) THEN prob_score >= t.score_threshold END AS hold
+FROM score_log l LEFT JOIN t ON l.model_version = t.model_version WHERE sample = 'prod'
+"""
+
+
 # ---------------------------------------------------------------- threshold and curve metrics
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

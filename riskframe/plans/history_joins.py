@@ -7,7 +7,9 @@ plain SQL over the raw tables and serve as executable specifications in tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.temporal import asof_join, latest_per_key, trailing_count, validity_intervals
@@ -191,3 +193,49 @@ FROM d LEFT JOIN r ON d.txn_id = r.txn_id AND r.rn = 1
        LEFT JOIN i ON d.txn_id = i.txn_id AND i.rn = 1
        LEFT JOIN p ON d.txn_id = p.txn_id
 """
+
+
+# ---------------------------------------------------------------- one timeline of several histories
+
+def merged_timeline(histories: Mapping[str, tuple[DataFrame, str]], key: str) -> DataFrame:
+    """Merge effective-dated histories into gap-free periods in which no value changes.
+
+    ``histories`` maps each value column to its history and that history's date column. Of rows on one
+    date the latest ``recorded_at`` counts, then the larger value; rows without a date don't. A period
+    runs from ``valid_from`` to the day before ``valid_to``; values are null before their history begins.
+    """
+    changes = None
+    for value, (history, date) in histories.items():
+        newest = F.max_by(F.struct(value), F.struct("recorded_at", F.col(value).isNotNull(), value)).alias(f"_{value}")
+        own = history.filter(F.col(date).isNotNull()).groupBy(key, F.col(date).alias("valid_from")).agg(newest)
+        changes = own if changes is None else changes.join(own, [key, "valid_from"], "full")
+    past = Window.partitionBy(key).orderBy("valid_from")
+    filled = changes.select(key, "valid_from", *[F.last(f"_{v}", ignorenulls=True).over(past)[v].alias(v) for v in histories])
+    same = F.lag("valid_from").over(past).isNotNull()
+    for v in histories:
+        same &= F.col(v).eqNullSafe(F.lag(v).over(past))
+    periods = filled.withColumn("_same", same).filter(~F.col("_same"))
+    end = F.coalesce(F.lead("valid_from").over(past), F.lit("9999-12-31").cast("date"))
+    return periods.select(key, "valid_from", end.alias("valid_to"), *histories)
+
+
+def account_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate and status of every account over time, so that other jobs need one point-in-time join for both."""
+    return merged_timeline({"rate": (read_table(spark, data_dir, "rate_history"), "effective_dt"),
+                            "status": (read_table(spark, data_dir, "status_history"), "status_eff_dt")}, "account_id")
+
+
+ACCOUNT_STATE_TIMELINE_SQL = """
+WITH r AS (SELECT account_id, effective_dt AS d, rate FROM rate_history WHERE effective_dt IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY account_id, effective_dt ORDER BY recorded_at DESC, rate DESC NULLS LAST) = 1),
+s AS (SELECT account_id, status_eff_dt AS d, status FROM status_history WHERE status_eff_dt IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY account_id, status_eff_dt ORDER BY recorded_at DESC, status DESC NULLS LAST) = 1),
+p AS (SELECT account_id, d FROM r UNION SELECT account_id, d FROM s),
+v AS (SELECT p.account_id, p.d,
+        (SELECT rate FROM r WHERE r.account_id = p.account_id AND r.d <= p.d ORDER BY r.d DESC LIMIT 1) AS rate,
+        (SELECT status FROM s WHERE s.account_id = p.account_id AND s.d <= p.d ORDER BY s.d DESC LIMIT 1) AS status FROM p),
+c AS (SELECT * FROM v WINDOW w AS (PARTITION BY account_id ORDER BY d)
+      QUALIFY row_number() OVER w = 1 OR rate IS DISTINCT FROM lag(rate) OVER w OR status IS DISTINCT FROM lag(status) OVER w)
+SELECT account_id, d AS valid_from, coalesce(lead(d) OVER (PARTITION BY account_id ORDER BY d), DATE '9999-12-31') AS valid_to, rate, status
+FROM c
+"""

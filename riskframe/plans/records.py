@@ -162,9 +162,9 @@ WHERE loaded_at >= TIMESTAMP '2024-06-01' AND loaded_at < TIMESTAMP '2024-07-01'
 
 def annotations_in_baseline_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotations flattened and ordered like the older layout; note merges content and author."""
-    a = read_table(spark, data_dir, "page_annotations")
-    note = F.coalesce(F.col("content"), F.col("author"), F.lit(""))
-    return a.select("doc_id", "page", "seq", "type", note.alias("note"), "rect.x0", "rect.y0", "rect.x1", "rect.y1")
+    corners = ["x0", "y0", "x1", "y1"]
+    return X.align_to_layout(read_table(spark, data_dir, "page_annotations"), ["doc_id", "page", "seq", "type", "note", *corners],
+                             merges={"note": ["content", "author"]} | {c: [f"rect.{c}"] for c in corners}, fills={"note": ""})
 
 
 ANNOTATIONS_IN_BASELINE_LAYOUT_SQL = """
@@ -173,6 +173,34 @@ FROM page_annotations
 """
 
 
+PROFILE_LAYOUT = ["account_id", "update_id", "updated_at", "email_domain", "phone_type", "address_state", "employer", "income_band"]
+
+
+def profiles_in_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON profile updates as rows of the flat table that they replaced, so that both can be compared.
+
+    ``address_state`` falls back to its older name ``addr_state``; an income band that is no whole number is 0.
+    """
+    updates = read_table(spark, data_dir, "profile_updates", ["account_id", "update_id", "updated_at", "payload"])
+    flat = J.json_to_columns(updates, "payload", [*PROFILE_LAYOUT[3:], "addr_state"])
+    whole = F.when(F.col("income_band").rlike("^[+-]?[0-9]+$"), F.col("income_band").try_cast("int"))
+    return X.align_to_layout(flat.withColumn("income_band", whole), PROFILE_LAYOUT,
+                             merges={"address_state": ["address_state", "addr_state"]}, fills={"income_band": 0})
+
+
+PROFILES_IN_LEGACY_LAYOUT_SQL = f"""
+WITH j AS (SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+                          THEN json(payload) END AS o FROM profile_updates)
+SELECT account_id, update_id, updated_at, {_json_text_sql("o", "email_domain")} AS email_domain,
+  {_json_text_sql("o", "phone_type")} AS phone_type,
+  coalesce({_json_text_sql("o", "address_state")}, {_json_text_sql("o", "addr_state")}) AS address_state,
+  {_json_text_sql("o", "employer")} AS employer,
+  coalesce(CASE WHEN regexp_full_match({_json_text_sql("o", "income_band")}, '[+-]?[0-9]+')
+                THEN TRY_CAST({_json_text_sql("o", "income_band")} AS INTEGER) END, 0) AS income_band
+FROM j
+"""
+
+
 def income_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-numeric text found in the typed income column of accounts."""
     a = read_table(spark, data_dir, "accounts", ["raw_income"])

@@ -118,5 +118,5 @@ def catalog_inventory(spark: SparkSession, database: str) -> DataFrame:
         for c in spark.catalog.listColumns(f"{database}.{t.name}"):
             rows.append((database, t.name, c.name, c.dataType, bool(c.nullable), bool(c.isPartition)))
     schema = ("database string, table_name string, column_name string, data_type string, "
-              "nullable boolean, is_partition boolean")
+              "is_nullable boolean, is_partition boolean")
     return spark.createDataFrame(rows, schema)
