@@ -45,18 +45,29 @@ def _arcs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
     return bytewords.mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens) | ARC
 
 
-def _count(batches):
-    for batch in bytewords.slices(batches, most=4 << 20):
-        tokens, before, bounds = _tokens(batch)
-        keys, n = np.unique(np.concatenate([tokens, _arcs(tokens, before), np.full(len(bounds) - 1, START)]), return_counts=True)
+def _count_states(batches):
+    for batch in bytewords.slices(batches, most=2 << 20):
+        tokens, _, bounds = _tokens(batch)
+        keys, n = np.unique(np.append(tokens, np.full(len(bounds) - 1, START)), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
+def _count_arcs(frequent):
+    """Tasks that count the arcs between states that are frequent themselves; all others are rarer than asked for."""
+    def run(batches):
+        for batch in bytewords.slices(batches, most=2 << 20):
+            tokens, before, _ = _tokens(batch)
+            both = may_hold(frequent.value, tokens) & may_hold(frequent.value, before)
+            keys, n = np.unique(_arcs(tokens[both], before[both]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    return run
+
+
 def _wanted(shared):
     """Tasks that name each block's states, and the arcs that the filter doesn't rule out, with the state they leave."""
     def run(table: pa.Table) -> pa.Table:
         held = [np.zeros((2, 0), np.uint64)]
-        for batch in bytewords.slices(table.to_batches(), most=4 << 20):
+        for batch in bytewords.slices(table.to_batches(), most=2 << 20):
             tokens, before, _ = _tokens(batch)
             arcs = _arcs(tokens, before)
             known = may_hold(shared.value, arcs)
@@ -71,19 +82,19 @@ def _wanted(shared):
     return run
 
 
-def _walk(total: int, distinct: int):
+def _walk(total: int, distinct: int, discount: float):
     """Tasks that score a block's texts on its part of the automaton."""
     def run(texts: pa.Table, model: pa.Table) -> pa.Table:
         keys = model["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        keys, n, weight = keys[order], model["n"].to_numpy()[order], model["weight"].to_numpy()[order]
+        keys, n, kept = keys[order], model["n"].to_numpy()[order], model["kept"].to_numpy()[order]
 
         def found(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             place = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
             return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
         rows = []
-        for batch in bytewords.slices(texts.to_batches(), most=4 << 20):
+        for batch in bytewords.slices(texts.to_batches(), most=2 << 20):
             tokens, before, bounds = _tokens(batch)
             place, known = found(tokens)
             seen = np.where(known, n[place], 0) if len(keys) else np.zeros(len(tokens))
@@ -92,8 +103,9 @@ def _walk(total: int, distinct: int):
             arc, direct = found(_arcs(tokens, before))
             if len(keys):
                 # the failure arc adds the empty state's probability, also to that of an own arc
-                back = np.where(left, weight[state], 1.0) * 10 ** base
-                score = np.log10(back + np.where(direct, weight[arc], 0.0))
+                times = np.maximum(n[state], 1)
+                back = np.where(left, 1 - kept[state] / times, 1.0) * 10 ** base
+                score = np.log10(back + np.where(direct, (n[arc] - discount) / times, 0.0))
             else:
                 score = base
             sums = [np.add.reduceat(np.append(x, 0.0), bounds[:-1]) for x in (seen > 0, base, score)]
@@ -103,7 +115,7 @@ def _walk(total: int, distinct: int):
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, least: int = 4, discount: float = 0.75, block_bytes: int = 32 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, least: int = 8, discount: float = 0.75, block_bytes: int = 64 << 20) -> DataFrame:
     """The log10 probability of every whole text, by a model of the documents where ``training`` holds.
 
     Tokens are the words between ASCII white space, A-Z folded, and one end. The base model gives a token
@@ -114,27 +126,31 @@ def score_texts(docs: DataFrame, training: Column, least: int = 4, discount: flo
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", training.alias("_training"))
-    counted = (texts.filter("_training").select("text").mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    is_arc = F.col("key").bitwiseAND(1) == 1
-    path = new_scratch_dir(spark, "language-model")  # a table takes less room than a checkpoint
-    counted.filter(~is_arc | (F.col("n") >= least)).write.parquet(path)
-    counts = spark.read.parquet(path)
-    states = counts.filter(~is_arc & (F.col("key") != F.lit(int(START))))
-    total, distinct = states.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast(key_filter(counts.filter(is_arc)))
+    learnt = texts.filter("_training").select("text")
+    path = new_scratch_dir(spark, "language-model")  # tables take less room than checkpoints
+    learnt.mapInArrow(_count_states, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{path}/states")
+    states = spark.read.parquet(f"{path}/states")
+    total, distinct = states.filter(F.col("key") != F.lit(int(START))).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = spark.sparkContext.broadcast(key_filter(states.filter(F.col("n") >= least)))
+    (learnt.mapInArrow(_count_arcs(frequent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+     .filter(F.col("n") >= least).write.parquet(f"{path}/arcs"))
+    arcs = spark.read.parquet(f"{path}/arcs")
+    shared = spark.sparkContext.broadcast(key_filter(arcs))
 
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
     dealt = texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")).repartition(blocks, "block")
-    wanted = dealt.groupBy("block").applyInArrow(_wanted(shared), "block int, key long, state long").join(counts, "key")
-    # asking for the block here too keeps both uses of the wanted rows alike, so that Spark makes and shuffles them once
+    wanted = (dealt.groupBy("block").applyInArrow(_wanted(shared), "block int, key long, state long")
+              .filter("key IS NOT NULL AND state IS NOT NULL").join(states.unionAll(arcs), "key"))
+    # Both uses of the wanted rows ask for all columns, so that Spark makes and shuffles them once: here the
+    # block, and in the join below the state, which equals the key wherever there is a match.
     once = wanted.groupBy("state", "key").agg(F.max("n").alias("n"), F.min("block").alias("block")).filter("block >= 0")
+    is_arc = F.col("key").bitwiseAND(int(ARC)) == 1
     kept = once.groupBy(F.col("state").alias("_state")).agg(F.sum(F.when(is_arc, F.col("n") - discount).otherwise(0)).alias("kept"))
-    own = counts.filter(~is_arc).select(F.col("key").alias("_state"), F.col("n").alias("_times")).join(kept, "_state")
-    weight = F.when(is_arc, (F.col("n") - discount) / F.col("_times")).otherwise(1 - F.col("kept") / F.col("_times"))
-    model = wanted.join(own, wanted["state"] == own["_state"]).select("block", "key", "n", weight.alias("weight"))
+    model = (wanted.join(kept, (wanted["key"] == kept["_state"]) & (wanted["state"] >= kept["_state"]), "left")
+             .select("block", "key", "n", F.coalesce("kept", F.lit(0.0)).alias("kept")))
     scored = dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
-        _walk(total, distinct), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        _walk(total, distinct, discount), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
