@@ -220,7 +220,7 @@ def letter_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _count_words(least_letters: int):
     def run(batches):
-        for batch in bytewords.slices(batches, most=4 << 20):
+        for batch in bytewords.slices(batches, most=1 << 20):
             data, at = bytewords.utf8(batch.column("text"))
             data = bytewords.fold(data)
             starts, ends = letter_runs(data, at)
