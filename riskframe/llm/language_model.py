@@ -63,10 +63,16 @@ def _count_arcs(frequent):
     return run
 
 
+def _merged(held: list[np.ndarray]) -> np.ndarray:
+    """Columns of key and state end to end, each key once."""
+    both = np.concatenate(held, axis=1)
+    return both[:, np.unique(both[0], return_index=True)[1]]
+
+
 def _wanted(shared):
     """Tasks that name each block's states, and the arcs that the filter doesn't rule out, with the state they leave."""
     def run(table: pa.Table) -> pa.Table:
-        held = [np.zeros((2, 0), np.uint64)]
+        merged, held = np.zeros((2, 0), np.uint64), []
         for batch in bytewords.slices(table.to_batches(), most=2 << 20):
             tokens, before, _ = _tokens(batch)
             arcs = _arcs(tokens, before)
@@ -74,9 +80,9 @@ def _wanted(shared):
             arcs, first = np.unique(arcs[known], return_index=True)
             states = np.unique(np.append(tokens, START))
             held += [np.stack([arcs, before[known][first]]), np.stack([states, states])]
-        keys, states = np.concatenate(held, axis=1)
-        keys, first = np.unique(keys, return_index=True)
-        states = states[first]
+            if sum(h.shape[1] for h in held) > merged.shape[1] + 1_000_000:
+                merged, held = _merged([merged, *held]), []
+        keys, states = _merged([merged, *held])
         block = np.full(len(keys), table["block"][0].as_py(), np.int32)
         return pa.table({"block": block, "key": keys.view(np.int64), "state": states.view(np.int64)})
     return run
@@ -115,7 +121,7 @@ def _walk(total: int, distinct: int, discount: float):
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, least: int = 8, discount: float = 0.75, block_bytes: int = 64 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, least: int = 8, discount: float = 0.75, block_bytes: int = 40 << 20) -> DataFrame:
     """The log10 probability of every whole text, by a model of the documents where ``training`` holds.
 
     Tokens are the words between ASCII white space, A-Z folded, and one end. The base model gives a token
