@@ -24,6 +24,19 @@ def as_text_map(col: str | Column) -> Column:
     return F.from_json(_c(col), TEXT_MAP)
 
 
+def is_json_object(col: str | Column) -> Column:
+    """Whether a text is exactly one complete object by the JSON standard; null for null.
+
+    The reader stops behind the first value, so the text is read once as the only item of an array and once as
+    the only value of an object: whatever follows the object breaks one of the two.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    item = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), f"array<{TEXT_MAP}>", strict)
+    value = F.from_json(F.concat(F.lit('{"v":'), _c(col), F.lit("}")), f"map<string,{TEXT_MAP}>", strict)
+    whole = (F.size(item) == 1) & F.get(item, F.lit(0)).isNotNull() & F.element_at(value, F.lit("v")).isNotNull()
+    return F.when(_c(col).isNotNull(), F.coalesce(whole, F.lit(False)))
+
+
 def json_keys(df: DataFrame, col: str) -> list[str]:
     """Sorted top-level keys found anywhere in a JSON column; each becomes a column, so callers know them to be few."""
     keys = (df.select(F.explode(F.map_keys(as_text_map(col))).alias("k")).distinct().collect())

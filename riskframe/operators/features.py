@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.metrics import interpolated_quantiles
+from riskframe.operators.metrics import column_quantiles, interpolated_quantiles
 from riskframe.tables import plain_number
 
 
@@ -223,11 +223,8 @@ def _nonzero(c: Column) -> Column:
 def scale_columns(df: DataFrame, col: str) -> DataFrame:
     """Standard (population sd), min-max and robust (median, IQR) scalings of one column."""
     x = F.col(col).cast("double")
-    mom = df.select(F.avg(x).alias("m"), F.stddev_pop(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-    q = interpolated_quantiles(df.select(x.alias("_x")), "_x", [0.25, 0.5, 0.75])
-    mean, sd = mom.select("m").scalar(), mom.select("s").scalar()
-    lo, hi = mom.select("lo").scalar(), mom.select("hi").scalar()
-    q25, q50, q75 = q.select("q0").scalar(), q.select("q1").scalar(), q.select("q2").scalar()
+    moments = df.agg(F.avg(x), F.stddev_pop(x), F.min(x), F.max(x)).first()
+    mean, sd, lo, hi, q25, q50, q75 = (F.lit(v).cast("double") for v in [*moments, *column_quantiles(df, [col], [0.25, 0.5, 0.75])[col]])
     return df.withColumns({
         "standard": (x - mean) / _nonzero(sd),
         "minmax": (x - lo) / _nonzero(hi - lo),
@@ -265,19 +262,14 @@ def interactions(cols: Sequence[str]) -> list[Column]:
 def quantile_bins(df: DataFrame, cols: Sequence[str], bins: int = 5) -> DataFrame:
     """Add ``<col>_bin``: the number of inner quantile edges (linear interpolation,
     de-duplicated) strictly below the value; null stays null."""
-    probs = [i / bins for i in range(1, bins)]
-    out = df
+    quantiles = column_quantiles(df, cols, [i / bins for i in range(1, bins)])
+    out = {}
     for c in cols:
-        q = interpolated_quantiles(df.select(F.col(c).cast("double").alias("_x")), "_x", probs)
-        qs = [q.select(f"q{i}").scalar() for i in range(len(probs))]
         x = F.col(c).cast("double")
-        # quantiles come sorted, so an edge is new when it differs from the previous one
-        below = [((qs[i] < x) & (F.lit(i == 0) | (qs[i] != qs[i - 1]))).cast("int") for i in range(len(qs))]
-        total = below[0]
-        for b in below[1:]:
-            total = total + b
-        out = out.withColumn(f"{c}_bin", F.when(x.isNotNull(), total).cast("int"))
-    return out
+        edges = sorted({q for q in quantiles[c] if q is not None})
+        below = sum(((F.lit(e) < x).cast("int") for e in edges), F.lit(0))
+        out[f"{c}_bin"] = F.when(x.isNotNull(), below).cast("int")
+    return df.withColumns(out)
 
 
 def cast_for_model(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -81,6 +81,17 @@ def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return ranked.groupBy(*by).agg(*aggs)
 
 
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of many numeric columns from one ranked pass over all of them.
+
+    Nulls are ignored; a column without values has null quantiles. The result has one entry per column.
+    """
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in cols])).alias("v"))
+    rows = interpolated_quantiles(long.select("v.name", "v.x"), "x", probs, ["name"]).collect()
+    found = {r["name"]: [r[f"q{i}"] for i in range(len(probs))] for r in rows}
+    return {c: found.get(c, [None] * len(probs)) for c in cols}
+
+
 def bucket_by_edges(x: Column, edges: Column) -> Column:
     """Right-closed bucket index for sorted edges e0..em (buckets 0..m-1).
 

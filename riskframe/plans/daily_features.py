@@ -10,14 +10,14 @@ by the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import dates as D
 from riskframe.operators.temporal import daily_totals, dates_to_run, lookback_features
 from riskframe.session import cut_lineage
 from riskframe.sources.catalog_tables import overwrite_partitions, scratch_database, table_exists
-from riskframe.tables import deposits, read_table
+from riskframe.tables import deposits, latest_version, read_table
 
 FEATURE_COLUMNS = ["feature_date", "account_id", "num_deposits_30d", "total_deposit_amount_30d"]
 
@@ -67,6 +67,45 @@ def deposit_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*FEATURE_COLUMNS)
 
 
+def late_feature_keys(deliveries: DataFrame, run_lag_days: int, lookback_days: int) -> DataFrame:
+    """Accounts and dates whose features a delivery may have changed after they were computed.
+
+    The features of date d know what was loaded before d + ``run_lag_days``. A later delivery of a deposit can
+    touch every date whose window holds any version of it. Deposits loaded in time give no rows.
+    """
+    last = F.max("loaded_at").over(Window.partitionBy("txn_id")).cast("date")
+    until = F.least(F.date_add("post_date", lookback_days - 1), F.date_sub("_last", run_lag_days))
+    late = (deliveries.select("txn_id", "account_id", "post_date", last.alias("_last"))
+            .withColumn("_until", until).filter(F.col("_until") >= F.col("post_date")))
+    return late.select("account_id", F.explode(F.sequence("post_date", "_until")).alias("feature_date")).distinct()
+
+
+def restate_late_features(deliveries: DataFrame, table: str, run_lag_days: int = 2, lookback_days: int = 30) -> DataFrame:
+    """Correct the stored features that late deliveries changed; return the old and new values of each.
+
+    Only stored rows that a late delivery can touch are computed again, and only dates with a changed row are
+    written. A second run finds nothing to correct.
+    """
+    spark = deliveries.sparkSession
+    stored = spark.table(table).select(*FEATURE_COLUMNS)
+    keys = ["feature_date", "account_id"]
+    suspects = cut_lineage(stored.join(late_feature_keys(deliveries, run_lag_days, lookback_days), keys, "left_semi"))
+    # the latest delivery decides the account, so it is chosen before accounts are
+    deps = latest_version(deliveries, "txn_id", "loaded_at").join(suspects.select("account_id").distinct(), "account_id", "left_semi")
+    fresh = lookback_features(suspects.select(*keys), daily_totals(deps, "account_id", "post_date", "deposit_amount"),
+                              "account_id", "feature_date", "post_date", lookback_days, "_n", "_total")
+    n, total = "num_deposits_30d", "total_deposit_amount_30d"
+    changed = cut_lineage(
+        suspects.join(fresh, keys).filter(~(F.col(n).eqNullSafe(F.col("_n")) & F.col(total).eqNullSafe(F.col("_total"))))
+        .select(*keys, F.col(n).alias(f"old_{n}"), F.col("_n").alias(f"new_{n}"), F.col(total).alias(f"old_{total}"),
+                F.col("_total").cast(stored.schema[total].dataType).alias(f"new_{total}")))
+    rows = stored.join(changed.select("feature_date").distinct(), "feature_date", "left_semi").join(changed, keys, "left")
+    hit = F.col(f"new_{n}").isNotNull()  # a count is never null
+    corrected = rows.select(*keys, *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in (n, total)])
+    overwrite_partitions(cut_lineage(corrected), table, "feature_date")  # read from the partitions it replaces
+    return changed
+
+
 def _features_sql(lookback: int, date_filter: str) -> str:
     return f"""
 SELECT p.population_date AS feature_date, p.account_id,

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import features as G
+from riskframe.operators.feature_recipe import apply_recipe, fit_recipe
 from riskframe.operators.metrics import exact_lower_quantile_edges, psi_table
 from riskframe.operators.ranking import balance, downsample, stratified_split
+from riskframe.plans.config_pipelines import load_config
 from riskframe.session import cut_lineage
+from riskframe.sources.catalog_tables import scratch_database, write_table
 from riskframe.tables import deposits, plain_number, read_table
 
 CHANNELS = ["BRANCH", "ATM", "MOBILE_RDC", "ACH", "WIRE", "ONLINE_XFER"]
@@ -371,6 +374,45 @@ SELECT account_id, {_bin_sql("avg_balance_30d")} AS avg_balance_30d_bin,
 """
 
 
+def configured_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts filled, scaled, multiplied, binned and encoded as ``account_features.yaml`` says.
+
+    The fitted statistics are kept in a table, from which they are applied here and can be to later accounts.
+    """
+    accounts = _accounts_with_income(spark, data_dir, ["account_id", "avg_balance_30d", "customer_tenure_months", "segment"])
+    recipe = load_config("account_features.yaml")
+    fitted = f"{scratch_database(spark, 'recipe')}.account_features"
+    write_table(fit_recipe(accounts, recipe), fitted)
+    return apply_recipe(accounts, recipe, spark.table(fitted), ["account_id"])
+
+
+def _recipe_bin_sql(col):
+    at = "(q * (len(v) - 1))"
+    edge = f"v[CAST(floor{at} AS BIGINT) + 1] + ({at} - floor{at}) * (v[CAST(ceil{at} AS BIGINT) + 1] - v[CAST(floor{at} AS BIGINT) + 1])"
+    return (f"CASE WHEN {col} IS NOT NULL THEN CAST((SELECT count(DISTINCT e) FROM (SELECT {edge} AS e FROM "
+            f"(SELECT list({col} ORDER BY {col}) AS v FROM f), (SELECT unnest([0.2, 0.4, 0.6, 0.8]::DOUBLE[]) AS q)) WHERE e < f.{col}) AS INTEGER) END")
+
+
+def _recipe_fill_sql(col):
+    known = f"CASE WHEN NOT isnan({col}) THEN {col} END"
+    return f"coalesce({known}, (SELECT CASE WHEN min({known}) = max({known}) THEN min({known}) ELSE avg({known}) END FROM a))"
+
+
+def _recipe_scale_sql(col):
+    return f"({col} - (SELECT avg({col}) FROM f)) / (SELECT CASE WHEN min({col}) = max({col}) THEN 1 ELSE stddev_pop({col}) END FROM f)"
+
+
+CONFIGURED_ACCOUNT_FEATURES_SQL = f"""
+WITH a AS (SELECT account_id, segment, avg_balance_30d AS b, CAST(customer_tenure_months AS DOUBLE) AS t, {_INCOME_SQL} AS i FROM accounts),
+f AS (SELECT account_id, segment, {_recipe_fill_sql("b")} AS b, {_recipe_fill_sql("t")} AS t, {_recipe_fill_sql("i")} AS i FROM a),
+s AS (SELECT account_id, segment, {_recipe_scale_sql("b")} AS b, {_recipe_scale_sql("t")} AS t, {_recipe_scale_sql("i")} AS i,
+        {_recipe_bin_sql("b")} AS b_bin, {_recipe_bin_sql("i")} AS i_bin FROM f)
+SELECT account_id, b, t, i, b * t, b * i, t * i, b_bin, i_bin,
+  {", ".join(f"CASE WHEN segment = '{v}' THEN 1.0 ELSE 0.0 END" for v in ("RETAIL", "SMALL_BIZ", "PREMIER", "YOUTH", "COMMERCIAL"))}
+FROM s
+"""
+
+
 FEATURE_ORDER = (["deposit_amount", "avg_balance_30d", "customer_tenure_months"]
                  + [f"channel_{c}" for c in CHANNELS] + [f"hit_type_{h}" for h in HIT_TYPES])
 
