@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import global_order
+from riskframe.session import cut_lineage
 
 
 def _div(num: Column, den: Column) -> Column:
@@ -106,6 +107,17 @@ def bucket_by_edges(x: Column, edges: Column) -> Column:
     return F.when(x.isNull() | F.isnan(x), last).otherwise(count_below).cast("int")
 
 
+def edges_for_join(edges: DataFrame, most_values: int = 1_000_000) -> DataFrame:
+    """The edges of all groups, computed once, for joins with every row of a table.
+
+    Up to ``most_values`` groups and edges in all (8 MB) are broadcast, so that rows of a few large groups
+    stay in their tasks. Beyond that, Spark picks the join.
+    """
+    edges = cut_lineage(edges)
+    size = edges.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.greatest(F.size("edges"), F.lit(0))), F.lit(0))).first()[0]
+    return F.broadcast(edges) if size <= most_values else edges
+
+
 def psi_table(old: DataFrame, new: DataFrame, value: str, by: Sequence[str], edges: DataFrame,
               floor: float = 1e-6) -> DataFrame:
     """Population stability per group and bucket from given edges.
@@ -116,6 +128,7 @@ def psi_table(old: DataFrame, new: DataFrame, value: str, by: Sequence[str], edg
     term = (old - new) * ln(old / new); ``psi`` repeats the group's total.
     Groups whose old side has no edges get a single row with null psi.
     """
+    edges = edges_for_join(edges)
     tagged = (old.select(*by, F.col(value).alias("_x"), F.lit(1).alias("_old"))
               .unionByName(new.select(*by, F.col(value).alias("_x"), F.lit(0).alias("_old"))))
     with_edges = tagged.join(edges, list(by), "left")
@@ -162,7 +175,7 @@ def psi_by_period(old: DataFrame, new: DataFrame, value: str, by: Sequence[str],
     without edges are left out.
     """
     bucket = bucket_by_edges(F.col(value), F.col("edges")).alias("_b")
-    edges = edges.filter(F.size("edges") > 0)
+    edges = edges_for_join(edges.filter(F.size("edges") > 0))
     one = F.count(F.lit(1))
     before = old.join(edges, list(by)).groupBy(*by, bucket).agg(one.alias("_n_old"))
     before = before.withColumn("_all_old", F.sum("_n_old").over(Window.partitionBy(*by)))

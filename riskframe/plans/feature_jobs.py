@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import features as G
 from riskframe.operators.feature_recipe import apply_recipe, fit_recipe
-from riskframe.operators.metrics import exact_lower_quantile_edges, psi_table
+from riskframe.operators.metrics import bucket_by_edges, edges_for_join, exact_lower_quantile_edges, psi_table
 from riskframe.operators.ranking import balance, downsample, stratified_split
 from riskframe.plans.config_pipelines import load_config
 from riskframe.session import cut_lineage
@@ -645,14 +645,13 @@ def train_test_oot_split(spark: SparkSession, data_dir: str, seed: int = 7) -> D
 
 def monthly_amount_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stability of deposit amounts in every month of 2024 against the 2023 baseline (exact decile edges)."""
-    from riskframe.operators.metrics import bucket_by_edges
     d = deposits(spark, data_dir, ["txn_id", "post_date", "deposit_amount"])
     both = cut_lineage(d.filter(F.year("post_date").isin(2023, 2024))
                        .select("post_date", F.col("deposit_amount").cast("double").alias("x"),
                                F.lit("deposit_amount").alias("feature")))
     old = both.filter(F.year("post_date") == 2023)
     new = both.filter(F.year("post_date") == 2024).withColumn("month", F.date_format("post_date", "yyyy-MM"))
-    edges = exact_lower_quantile_edges(old, "x", ["feature"], 10)
+    edges = edges_for_join(exact_lower_quantile_edges(old, "x", ["feature"], 10))
     bucket = bucket_by_edges(F.col("x"), F.col("edges")).alias("bucket")
     old_counts = old.join(edges, "feature").groupBy("feature", bucket).agg(F.count(F.lit(1)).alias("n_old"))
     new_counts = new.join(edges, "feature").groupBy("feature", "month", bucket).agg(F.count(F.lit(1)).alias("n_new"))

@@ -218,6 +218,19 @@ def test_psi_constant_and_empty_baselines(spark):
     assert rows[(2, 0)]["psi"] is None and len([k for k in rows if k[0] == 2]) == 1
 
 
+def test_edges_are_broadcast_only_up_to_a_checked_size(spark):
+    rows = spark.range(3000).selectExpr("cast(if(id % 10 = 0, id, 1) as int) AS g", "cast(id AS double) AS x")
+    edges = M.approx_quantile_edges(rows, "x", ["g"])
+    plans, results = [], []
+    for most in (1_000_000, 10):
+        joined = rows.hint("merge").join(M.edges_for_join(edges, most), "g") if most == 10 else rows.join(M.edges_for_join(edges, most), "g")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        results.append(sorted((r["g"], r["x"], tuple(r["edges"])) for r in joined.collect()))
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" in plans[1]
+    assert results[0] == results[1] and len(results[0]) == 3000
+    assert M.edges_for_join(edges.limit(0)).count() == 0
+
+
 def test_asof_join_suffixes_clashing_names(spark):
     left = spark.createDataFrame([(1, 1, d("2024-01-10"), 0.5)], "id int, k int, dt date, v double")
     right = spark.createDataFrame([(1, d("2024-01-01"), 2.0)], "k int, eff date, v double")
