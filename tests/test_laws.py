@@ -156,8 +156,21 @@ def test_onnx_scores_do_not_depend_on_batches(spark):
     assert all(other[i] == pytest.approx(base[i], abs=1e-6) for i in range(50))
 
 
+def _own_accounts(spark, name, rows):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/{name}"
+    spark.createDataFrame(rows, "account_id long, avg_balance_30d double, customer_tenure_months int, raw_income string, birth_date string") \
+        .withColumn("birth_date", F.col("birth_date").cast("date")).write.mode("overwrite").parquet(f"{folder}/accounts.parquet")
+    return folder
+
+
+def test_segments_need_no_birth_date(spark):
+    rows = [(10 * g + i, 1000.0 * g + i, 50 * g + i, None, None) for g in range(3) for i in range(5)] + [(99, None, 5, "1", "1980-01-01")]
+    got = {r["account_id"]: r["cluster"] for r in modeling.kmeans_segments(spark, _own_accounts(spark, "segments", rows)).collect()}
+    assert len(got) == 15 and [len({got[10 * g + i] for i in range(5)}) for g in range(3)] == [1, 1, 1] and len(set(got.values())) == 3
+
+
 def test_saved_pipeline_scores_identically(spark, sf_small):
-    rows = modeling._between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
+    rows = modeling.between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
     train = Mo.with_class_weight(rows)
     model = Mo.boosted_tree_pipeline(modeling.NUMERIC, modeling.CATEGORICAL, "hit_type",
                                      modeling.ALLOWED_HIT_TYPES, max_iter=5).fit(train)
@@ -166,7 +179,7 @@ def test_saved_pipeline_scores_identically(spark, sf_small):
     Mo.save_pipeline(spark, model, path)
     meta = Mo.load_metadata(spark, path)
     assert meta["feature_order"][:3] == [f"{c}__f" for c in modeling.NUMERIC] and "categories" in meta
-    oot = modeling._between(modeling.model_rows(spark, sf_small), modeling.OOT)
+    oot = modeling.between(modeling.model_rows(spark, sf_small), modeling.OOT)
     a = {r[0]: r[1] for r in Mo.positive_probability(model, oot, ["txn_id"]).collect()}
     b = {r[0]: r[1] for r in Mo.positive_probability(Mo.load_pipeline(path), oot, ["txn_id"]).collect()}
     assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
