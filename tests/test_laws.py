@@ -169,6 +169,14 @@ def test_segments_need_no_birth_date(spark):
     assert len(got) == 15 and [len({got[10 * g + i] for i in range(5)}) for g in range(3)] == [1, 1, 1] and len(set(got.values())) == 3
 
 
+def test_projection_counts_age_in_whole_years(spark):
+    births = ["1980-01-01", "1980-01-02", "1970-12-31", "1990-06-15"]  # 45, 44, 54 and 34 years old on 2025-01-01
+    rows = [(i, 5.0, 7, " 100 ", b) for i, b in enumerate(births)] + [(9, 5.0, 7, "unknown", births[0])]
+    got = {r["account_id"]: r["pc1"] for r in modeling.pca_projection(spark, _own_accounts(spark, "projection", rows)).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    assert [abs(got[i] - got[0]) for i in range(4)] == pytest.approx([0, 1, 9, 11])
+
+
 def test_saved_pipeline_scores_identically(spark, sf_small):
     rows = modeling.between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
     train = Mo.with_class_weight(rows)
