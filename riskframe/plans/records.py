@@ -25,8 +25,14 @@ def _json_text_sql(obj: str, key: str) -> str:
 # ---------------------------------------------------------------- JSON
 
 def deposit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deposit's JSON attributes expanded to one text column per key found in the feed."""
-    d = deposits(spark, data_dir, ["txn_id", "attrs"])
+    """Each deposit's JSON attributes expanded to one text column per key found in the feed.
+
+    Keys may differ in case only. The result belongs to a case-sensitive session of its own, so that it can be
+    written with all of them; whoever reads such files needs ``spark.sql.caseSensitive`` too.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    d = deposits(own, data_dir, ["txn_id", "attrs"])
     keys = J.json_keys(d, "attrs")
     return J.json_to_columns(d.select("txn_id", "attrs"), "attrs", keys).drop("attrs")
 

@@ -177,6 +177,18 @@ def test_projection_counts_age_in_whole_years(spark):
     assert [abs(got[i] - got[0]) for i in range(4)] == pytest.approx([0, 1, 9, 11])
 
 
+def test_attributes_that_differ_in_case_can_be_written(spark):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/attributes"
+    spark.createDataFrame([(1, 1, '{"ip_risk": 1, "IP_RISK": "high"}'), (2, 1, None)], "txn_id long, loaded_at long, attrs string") \
+        .write.mode("overwrite").parquet(f"{folder}/deposit_txns.parquet")
+    got = records.deposit_attributes(spark, folder)
+    got.write.mode("overwrite").parquet(f"{folder}/out")
+    back = got.sparkSession.read.parquet(f"{folder}/out")
+    assert back.columns == ["txn_id", "IP_RISK", "ip_risk"]
+    assert sorted(map(tuple, back.collect())) == [(1, "high", "1"), (2, None, None)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_saved_pipeline_scores_identically(spark, sf_small):
     rows = modeling.between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
     train = Mo.with_class_weight(rows)
