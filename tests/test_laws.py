@@ -189,6 +189,16 @@ def test_attributes_that_differ_in_case_can_be_written(spark):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_boosting_gets_rows_in_few_partitions_and_all_of_them(spark):
+    rows = spark.range(1000).repartition(50).persist()
+    few = Mo.in_few_partitions(rows)
+    assert few.rdd.getNumPartitions() == 1 and few.agg(F.sum("id")).first()[0] == 499500
+    assert Mo.in_few_partitions(rows, least=1, most=100).rdd.getNumPartitions() == 10
+    rows.unpersist()
+    trees = Mo.boosted_tree_pipeline(modeling.NUMERIC, modeling.CATEGORICAL, "hit_type", modeling.ALLOWED_HIT_TYPES).getStages()[-1]
+    assert not trees.getCacheNodeIds()
+
+
 def test_saved_pipeline_scores_identically(spark, sf_small):
     rows = modeling.between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
     train = Mo.with_class_weight(rows)
