@@ -104,17 +104,21 @@ def trailing_count(df: DataFrame, key: str, ts: str, seconds: int, out: str) ->
 
     Rows are cut into chunks of ``seconds`` per key and each row is also sent to
     the next chunk as context, so the window runs per (key, chunk): a hot key is
-    spread over many tasks and every row is copied only twice.
+    spread over many tasks and every row is copied only twice. Context rows are placed
+    ``seconds`` later, where they leave the count, so that running sums give it. A frame
+    that slides would be counted anew for every row.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                               F.col(ts).cast("timestamp_ntz"))
     width = seconds * 1_000_000
     staged = df.withColumn("_us", micros).withColumn("_chunk", F.floor(F.col("_us") / F.lit(width)))
     own = staged.withColumn("_own", F.lit(True))
-    ctx = staged.select(key, "_us", (F.col("_chunk") + 1).alias("_chunk")).withColumn("_own", F.lit(False))
+    ctx = staged.select(key, (F.col("_us") + width).alias("_us"), (F.col("_chunk") + 1).alias("_chunk")).withColumn("_own", F.lit(False))
     both = own.unionByName(ctx, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_chunk").orderBy("_us").rangeBetween(-width, -1)
-    counted = both.withColumn(out, F.count(F.lit(1)).over(w))
+    chunk = Window.partitionBy(key, "_chunk")
+    before = chunk.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    change = F.when(F.col("_own"), 1).otherwise(-1)
+    counted = both.withColumn(out, F.count_if(~F.col("_own")).over(chunk) + F.coalesce(F.sum(change).over(before), F.lit(0)))
     return counted.filter(F.col("_own")).drop("_us", "_chunk", "_own")
 
 

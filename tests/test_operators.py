@@ -195,6 +195,13 @@ def test_lookback_and_trailing_windows(spark):
     assert got == {1: 0, 2: 1, 3: 1, 4: 2}
 
 
+def test_trailing_count_sums_up_once_for_a_busy_account(spark):
+    rows = spark.range(5000).select("id", F.lit(1).alias("acct"), F.timestamp_seconds(F.floor(F.col("id") / 2) * 60).alias("t"))
+    counted = trailing_count(rows, "acct", "t", 3600, "n")
+    assert {r["id"]: r["n"] for r in counted.collect()} == {i: min(i // 2, 60) * 2 for i in range(5000)}
+    assert "RangeFrame, -" not in counted._jdf.queryExecution().toString()  # such a frame is read anew for every row
+
+
 def test_curve_metrics_against_brute_force(spark):
     rows = [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 0), (0.5, 0), (0.2, 1), (0.1, 0)]
     df = spark.createDataFrame([(1, s, y) for s, y in rows], "g int, s double, y int")
