@@ -115,6 +115,8 @@ def catalog_inventory(spark: SparkSession, database: str) -> DataFrame:
     """Data dictionary of a database: every table's columns, types, nullability and partition keys."""
     rows = []
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:  # a view of the session, listed with every database
+            continue
         for c in spark.catalog.listColumns(f"{database}.{t.name}"):
             rows.append((database, t.name, c.name, c.dataType, bool(c.nullable), bool(c.isPartition)))
     schema = ("database string, table_name string, column_name string, data_type string, "

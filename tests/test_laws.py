@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import models as Mo
 from riskframe.operators.onnx_scoring import score_onnx
 from riskframe.plans import deposit_store, evaluation, feature_jobs, modeling, records
-from riskframe.sources.catalog_tables import overwrite_partitions, scratch_database
+from riskframe.sources.catalog_tables import catalog_inventory, overwrite_partitions, scratch_database
 
 
 def _deps(data_dir):
@@ -215,6 +215,16 @@ def test_saved_pipeline_scores_identically(spark, sf_small):
     assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
 
 
+def test_catalog_leaves_out_temporary_views(spark):
+    db = scratch_database(spark, "listed")
+    spark.range(1).write.saveAsTable(f"{db}.kept")
+    spark.range(1).createOrReplaceTempView("passing_view")
+    try:
+        assert [r["table_name"] for r in catalog_inventory(spark, db).collect()] == ["kept"]
+    finally:
+        spark.catalog.dropTempView("passing_view")
+
+
 def test_upsert_never_lets_an_older_version_win(spark):
     db = scratch_database(spark, "upsert")
     table = f"{db}.t"
