@@ -17,6 +17,9 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: All ASCII bytes but digits and lower-case letters; upper-case ones are folded before the test.
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122))
 
+#: Bytes whose sums and places are worked out at a time; these take many times the room of the bytes.
+PORTION = 1 << 18
+
 _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
@@ -136,8 +139,13 @@ def spans(inside: np.ndarray, at: np.ndarray, cut: np.ndarray | None = None) ->
 
 def gather(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """pool[start:start + size] for each start and size, end to end."""
-    shift = starts - (np.cumsum(sizes) - sizes)
-    return pool[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
+    ends = np.cumsum(sizes)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, pool.dtype)
+    cuts = np.unique([0, *(np.flatnonzero(np.diff(ends // PORTION)) + 1), len(ends)])
+    for a, b in zip(cuts, cuts[1:]):
+        place = ends[a:b] - sizes[a:b]
+        out[place[0]:ends[b - 1]] = pool[np.arange(place[0], ends[b - 1]) + np.repeat(starts[a:b] - place, sizes[a:b])]
+    return out
 
 
 def strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -147,11 +155,19 @@ def strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash data[start:end] for each pair, as ``words`` hashes a word."""
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    """Hash data[start:end] for each pair, as ``words`` hashes a word. Starts must not decrease."""
+    hashes = np.zeros(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + 1 + PORTION, PORTION))
+    for a, b in zip(cuts, cuts[1:]):
+        if a == b:
+            continue
+        first, until = starts[a:b] - starts[a], ends[a:b] - starts[a]
+        part = data[starts[a]:starts[a] + until.max()]
+        power, inverse = _power_tables(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=total[1:])
+        hashes[a:b] = mix((total[until] - total[first]) * inverse[first])
+    return hashes
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:

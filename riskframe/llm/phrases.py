@@ -34,7 +34,7 @@ class _Phrases:
         self.data = bytewords.fold(data)
         self.starts, self.ends = bytewords.spans(_WORD[self.data], at)
         doc = np.searchsorted(at, self.starts, side="right") - 1
-        self.piece = np.cumsum(_BREAKS[self.data])[self.starts] + doc  # grows with breaks and with texts
+        self.piece = np.cumsum(_BREAKS[self.data], dtype=np.int32)[self.starts] + doc  # grows with breaks and with texts
         langs = batch.column("lang").dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[doc]
         names, cuts = bytewords.utf8(self.langs)

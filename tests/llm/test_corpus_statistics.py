@@ -3,12 +3,13 @@
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from riskframe.llm import language_model, phrases, spelling
+from riskframe.llm import bytewords, language_model, phrases, spelling
 
 WORDS = ["the", "of", "time", "new", "york", "Fläche", "groß", "été", "day"]
 
@@ -33,6 +34,21 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, n int, key int, word string").repartition(5)
 
 
+def test_words_of_long_batches_take_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, 4 << 20).astype(np.uint8)
+    starts = np.arange(0, len(data) - 6, 7)
+    starts, ends = np.append(starts, len(data)), np.append(starts + 6, len(data))
+    ends[10] += 300_000  # one run longer than what is hashed at a time
+    tracemalloc.start()
+    hashes, joined = bytewords.run_hashes(data, starts, ends), bytewords.gather(data, starts, ends - starts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(data)
+    for i in (0, 10, 11, 300_000, len(starts) - 2, len(starts) - 1):
+        assert hashes[i] == bytewords.run_hashes(data[starts[i]:ends[i]], np.array([0]), np.array([ends[i] - starts[i]]))[0]
+    assert joined.tobytes() == b"".join(data[a:b].tobytes() for a, b in zip(starts, ends))
+
+
 @pytest.mark.parametrize("support,longest,most", [(5, 4, 2000), (12, 3, 7)])
 def test_collocations(docs, rows, support, longest, most):
     f, n = defaultdict(Counter), Counter()
