@@ -102,7 +102,7 @@ def restate_late_features(deliveries: DataFrame, table: str, run_lag_days: int =
     rows = stored.join(changed.select("feature_date").distinct(), "feature_date", "left_semi").join(changed, keys, "left")
     hit = F.col(f"new_{n}").isNotNull()  # a count is never null
     corrected = rows.select(*keys, *[F.when(hit, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in (n, total)])
-    overwrite_partitions(cut_lineage(corrected), table, "feature_date")  # read from the partitions it replaces
+    overwrite_partitions(corrected, table, "feature_date")  # which are replaced once all is read and written
     return changed
 
 

@@ -11,6 +11,8 @@ import os
 
 import duckdb
 
+from riskframe.session import scratch_root
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -71,3 +73,9 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6):
                 assert abs(x - y) <= 10 ** -(digits - 1) * max(1.0, abs(y)), f"{a} != {b}"
             else:
                 assert x == y, f"{a} != {b}"
+
+
+def checkpoints(spark) -> set[str]:
+    """The names of all data sets that the session has checkpointed."""
+    folder = scratch_root(spark).removeprefix("file:")
+    return {name for name in os.listdir(folder) if name.startswith("rdd-")} if os.path.isdir(folder) else set()

@@ -12,6 +12,7 @@ from riskframe.operators.metrics import column_quantiles
 from riskframe.operators.quality import quality_gate
 from riskframe.plans.daily_features import restate_late_features
 from riskframe.sources.catalog_tables import overwrite_partitions, scratch_database
+from tests.compare import checkpoints
 
 
 def test_only_one_complete_json_object_passes(spark):
@@ -92,7 +93,9 @@ def test_late_deliveries_restate_only_their_rows(spark):
                                                "total_deposit_amount_30d long")
                          .withColumn("total_deposit_amount_30d", F.col("total_deposit_amount_30d").cast("decimal(28,2)")), table, "feature_date")
     untouched = {r[0] for r in spark.table(table).filter(F.col("feature_date") > day(2)).select("_metadata.file_path").collect()}
+    before = checkpoints(spark)
     got = {tuple(r) for r in restate_late_features(deliveries, table).collect()}
+    assert len(checkpoints(spark) - before) == 2  # the suspects and the changes, not the corrected dates too
     assert got == {(day(d), 10, 1, 0, 5, None) for d in range(3)} | {(day(d), 11, 0, 1, None, 5) for d in range(3)}
     rows = {tuple(r) for r in spark.table(table).select("feature_date", "account_id", "num_deposits_30d").collect()}
     assert rows == {(day(d), a, n) for d in range(6) for a, n in ((10, 0), (11, 1), (12, min(d, 2)))}
