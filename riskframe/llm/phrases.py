@@ -79,6 +79,7 @@ def _candidates(texts: DataFrame, longest: int, support: int, shards: int, pairs
     """A filter of the phrases that reach their share of the support in a shard: pairs, or longer ones of known pairs.
 
     A shard is every ``shards``-th partition. Phrases go by 64-bit keys; where two share one, it is the more frequent.
+    Left out are phrases that miss the support even if every other shard holds as many as fall just short of its share.
     """
     known = texts.sparkSession.sparkContext.broadcast(pairs)
 
@@ -93,7 +94,8 @@ def _candidates(texts: DataFrame, longest: int, support: int, shards: int, pairs
                                              ["shard", "key", "n"])
 
     mined = texts.mapInArrow(run, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    return key_filter(mined.filter(F.col("n") * shards >= support))
+    elsewhere = (shards - F.count("*")) * ((support - 1) // shards)
+    return key_filter(mined.filter(F.col("n") * shards >= support).groupBy("key").agg((F.sum("n") + elsewhere).alias("most")).filter(F.col("most") >= support))
 
 
 def _count(longest: int, filters):

@@ -76,6 +76,13 @@ def test_collocations(docs, rows, support, longest, most):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_frequent_in_one_shard_alone_are_no_candidates(spark):
+    texts = spark.createDataFrame([("red fox. " * 4, "en"), ("blue sky. " * 30, "en")], "text string, lang string")
+    held = phrases._candidates(texts, longest=2, support=30, shards=8)
+    assert np.unpackbits(held.view(np.uint8)).sum() == 1
+    assert phrases.may_hold(held, phrases._Phrases(texts.filter("text like 'blue%'").toArrow().to_batches()[0]).keys(2)[:1]).all()
+
+
 def near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
