@@ -200,6 +200,18 @@ def test_boosting_gets_rows_in_few_partitions_and_all_of_them(spark):
     assert not trees.getCacheNodeIds()
 
 
+def test_trees_learn_from_prepared_rows_and_score_as_before(spark, sf_tiny):
+    before = checkpoints(spark)
+    model, _ = modeling.fit_deposit_hold(spark, sf_tiny, max_iter=3)
+    assert len(checkpoints(spark) - before) == 1
+    train = Mo.with_class_weight(modeling.between(modeling.model_rows(spark, sf_tiny), modeling.TRAIN)).persist()
+    whole = Mo.boosted_tree_pipeline(modeling.NUMERIC, modeling.CATEGORICAL, "hit_type", modeling.ALLOWED_HIT_TYPES,
+                                     max_iter=3).fit(Mo.in_few_partitions(train))
+    scores = [{r[0]: r[1] for r in Mo.positive_probability(m, train, ["txn_id"]).collect()} for m in (model, whole)]
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 1
+    train.unpersist()
+
+
 def test_saved_pipeline_scores_identically(spark, sf_small):
     rows = modeling.between(modeling.model_rows(spark, sf_small), modeling.TRAIN)
     train = Mo.with_class_weight(rows)
